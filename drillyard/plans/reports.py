@@ -7,10 +7,13 @@ list screens use; every job also accepts them as keyword arguments.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drillyard.functions.predicates import DEFAULT_AS_OF
-from drillyard.operators import listings, rollups, views
+from drillyard.operators import bom, dashboard, history, listings, rollups, views
 from drillyard.session import ensure_utc
 from drillyard.sources.tables import Fleet
 
@@ -151,3 +154,64 @@ def list_users(spark: SparkSession, base: str, role: str = "", status: str = "Ac
     f = _fleet(spark, base)
     return listings.list_users(f.users, role, status, search).select(
         "id", "full_name", "email", "role", "department", "status", "last_login", "position")
+
+
+# ---- per-key histories, inboxes and bills of materials --------------------
+
+def recent_asset_history(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
+    f = _fleet(spark, base)
+    return history.recent_asset_history(f.asset_history, f.users, n)
+
+
+def maintenance_log_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.maintenance_log_history(_fleet(spark, base).maintenance_logs)
+
+
+def notification_inbox(spark: SparkSession, base: str, limit: int = 50,
+                       unread_only: bool = False) -> DataFrame:
+    f = _fleet(spark, base)
+    return history.notification_inbox(f.notifications, f.users, limit, unread_only)
+
+
+def unread_counts(spark: SparkSession, base: str) -> DataFrame:
+    f = _fleet(spark, base)
+    return history.unread_counts(f.notifications, f.users)
+
+
+def bom_tree(spark: SparkSession, base: str) -> DataFrame:
+    return bom.bom_tree(_fleet(spark, base).bom_items)
+
+
+def bom_integrity(spark: SparkSession, base: str) -> DataFrame:
+    f = _fleet(spark, base)
+    return bom.bom_integrity(f.bom_items, bom.bom_tree(f.bom_items))
+
+
+def bom_summary(spark: SparkSession, base: str) -> DataFrame:
+    f = _fleet(spark, base)
+    return bom.bom_summary(f.assets, f.bom_items)
+
+
+def asset_cost_by_rig(spark: SparkSession, base: str) -> DataFrame:
+    f = _fleet(spark, base)
+    return bom.asset_cost_by_rig(f.rigs, f.assets, f.bom_items)
+
+
+def list_bom(spark: SparkSession, base: str, asset: str = "", rig_name: str = "",
+             item_type: str = "Bulk", status: str = "", search: str = "") -> DataFrame:
+    f = _fleet(spark, base)
+    return bom.list_bom(f.bom_items, f.assets, f.rigs, asset, rig_name, item_type, status,
+                        search)
+
+
+def dashboard_snapshot(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, user_id=None,
+                       generated_at=None) -> DataFrame:
+    """The dashboard row; by default for the first Admin (smallest id)."""
+    f = _fleet(spark, base)
+    if user_id is None:
+        user_id = f.users.where(F.col("role") == "Admin").select(F.min("id")).scalar()
+    if generated_at is None:
+        generated_at = _dt.datetime(2025, 1, 15, tzinfo=_dt.timezone.utc)
+    return dashboard.dashboard_snapshot(f.assets, f.rigs, f.companies, f.contracts,
+                                        f.maintenance_schedules, f.transfers, f.notifications,
+                                        f.users, user_id, as_of, generated_at)
