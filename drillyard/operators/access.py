@@ -40,6 +40,7 @@ def authorize(calls: DataFrame, users: DataFrame) -> DataFrame:
         .when((res == "users") & (m == "PUT"),
               (tgt == F.col("actor_id")) | (tgt == F.col("_email")) | (role == "Admin"))
         .when((res == "users") & m.isin("POST", "DELETE"), role == "Admin")
+        .when((m == "DELETE") & (res == "transfers"), role.isin(*WRITERS))
         .when(m == "DELETE", role.isin(*MANAGERS))
         .when(act == "approve-ops", role.isin(*FIRST_DECIDERS))
         .when(act == "approve-mgr", role.isin(*FINAL_DECIDERS))

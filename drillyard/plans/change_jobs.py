@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.operators import changes, deletes
+from drillyard.operators import changes, deletes, entity_changes
 from drillyard.session import ensure_utc, new_output_dir
 from drillyard.sources import api_log
 from drillyard.sources.tables import Fleet, schema_of
@@ -106,3 +106,46 @@ def apply_asset_changes(spark: SparkSession, base: str, out_dir: str | None = No
         b.write(name, dropped["tables"][name])
     return result.select("asset_id", "name", "category", "status", "rig_id", "company_id",
                          "contract_id", "location", "value_usd", "created_by", "updated_at")
+
+
+def _entity_job(spark, base, out_dir, label, table, run) -> DataFrame:
+    b = Batch(spark, base, label, out_dir)
+    res = run(b)
+    rows = b.write("changed", res["rows"])
+    b.write("rejects", res["rejects"])
+    return rows
+
+
+def apply_rig_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _entity_job(spark, base, out_dir, "rig-changes", "rigs", lambda b: entity_changes
+                       .rig_changes(b.judged, b.fleet.rigs, b.fleet.companies))
+
+
+def apply_company_changes(spark: SparkSession, base: str,
+                          out_dir: str | None = None) -> DataFrame:
+    return _entity_job(spark, base, out_dir, "company-changes", "companies", lambda b:
+                       entity_changes.company_changes(b.judged, b.fleet.companies))
+
+
+def apply_contract_changes(spark: SparkSession, base: str,
+                           out_dir: str | None = None) -> DataFrame:
+    return _entity_job(spark, base, out_dir, "contract-changes", "contracts", lambda b:
+                       entity_changes.contract_changes(b.judged, b.fleet.contracts,
+                                                       b.fleet.companies, b.fleet.rigs))
+
+
+def apply_schedule_changes(spark: SparkSession, base: str,
+                           out_dir: str | None = None) -> DataFrame:
+    return _entity_job(spark, base, out_dir, "schedule-changes", "maintenance_schedules",
+                       lambda b: entity_changes.schedule_changes(
+                           b.judged, b.fleet.maintenance_schedules, b.fleet.assets))
+
+
+def apply_bom_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _entity_job(spark, base, out_dir, "bom-changes", "bom_items", lambda b:
+                       entity_changes.bom_changes(b.judged, b.fleet.bom_items, b.fleet.assets))
+
+
+def apply_user_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _entity_job(spark, base, out_dir, "user-changes", "users", lambda b:
+                       entity_changes.user_changes(b.judged, b.fleet.users))
