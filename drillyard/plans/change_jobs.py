@@ -109,11 +109,16 @@ def apply_asset_changes(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def _entity_job(spark, base, out_dir, label, table, run) -> DataFrame:
+    """Write rejects, created and patched rows and the new table; return the report."""
     b = Batch(spark, base, label, out_dir)
     res = run(b)
-    rows = b.write("changed", res["rows"])
+    created = b.write("created", res["created"])
+    patched = b.write("patched", res["patched"])
     b.write("rejects", res["rejects"])
-    return rows
+    old = b.fleet.table(table)
+    b.write(table, old.join(patched.select("id"), "id", "left_anti")
+            .unionByName(patched).unionByName(created))
+    return res["report_of"](created, patched)
 
 
 def apply_rig_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
