@@ -154,3 +154,50 @@ def apply_bom_changes(spark: SparkSession, base: str, out_dir: str | None = None
 def apply_user_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     return _entity_job(spark, base, out_dir, "user-changes", "users", lambda b:
                        entity_changes.user_changes(b.judged, b.fleet.users))
+
+
+def _write_all(b: Batch, res: dict, report: str) -> DataFrame:
+    b.write("rejects", res["rejects"])
+    for name, df in res["tables"].items():
+        b.write(name, df)
+    return b.write(report, res[report])
+
+
+def delete_rigs(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    b = Batch(spark, base, "delete-rigs", out_dir)
+    f = b.fleet
+    return _write_all(b, deletes.delete_rigs(b.judged, f.rigs, f.contracts, f.assets,
+                                             f.transfers), "changes")
+
+
+def delete_companies(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    b = Batch(spark, base, "delete-companies", out_dir)
+    f = b.fleet
+    return _write_all(b, deletes.delete_companies(b.judged, f.companies, f.rigs, f.contracts,
+                                                  f.assets, f.transfers), "changes")
+
+
+def delete_contracts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    b = Batch(spark, base, "delete-contracts", out_dir)
+    f = b.fleet
+    return _write_all(b, deletes.delete_contracts(b.judged, f.contracts, f.assets), "changes")
+
+
+def delete_schedules(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    b = Batch(spark, base, "delete-schedules", out_dir)
+    f = b.fleet
+    return _write_all(b, deletes.delete_schedules(b.judged, f.maintenance_schedules,
+                                                  f.maintenance_logs), "removed")
+
+
+def delete_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    b = Batch(spark, base, "delete-users", out_dir)
+    f = b.fleet
+    tables = {t: f.table(t) for t in deletes.USER_REFERENCES}
+    return _write_all(b, deletes.delete_users(b.judged, f.users, f.notifications, tables),
+                      "changes")
+
+
+def delete_bom_subtrees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    b = Batch(spark, base, "delete-bom", out_dir)
+    return _write_all(b, deletes.delete_bom_subtrees(b.judged, b.fleet.bom_items), "removed")
