@@ -148,34 +148,39 @@ def validation_rules() -> dict[str, list[tuple[str, str, object]]]:
     }
 
 
-def validation_failures(calls: DataFrame) -> DataFrame:
-    """One row per (seq, field, rule) failing, for calls with a usable body."""
-    kind = call_kind()
-    c = calls.where(F.col("body_ok") & kind.isNotNull()).select(
-        "seq", kind.alias("_kind"),
-        api_log.body_fields(F.col("body"), VALIDATED_KEYS).alias("_b"))
+def failure_array(kind: Column) -> Column:
+    """Every (field, rule) a call fails, as an array of structs (row by row)."""
+    b = api_log.body_fields(F.col("body"), VALIDATED_KEYS)
     checks = []
     for k, rules in validation_rules().items():
         for key, rule, test in rules:
-            raw = F.col("_b")[key]
-            checks.append(F.when((F.col("_kind") == k) & test(raw),
+            checks.append(F.when((kind == k) & test(b[key]),
                                  F.struct(F.lit(key).alias("field"), F.lit(rule).alias("rule"))))
-    fails = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return c.select("seq", F.explode(fails).alias("_f")).select("seq", "_f.field", "_f.rule")
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def validation_failures(calls: DataFrame) -> DataFrame:
+    """One row per (seq, field, rule) failing, for calls with a usable body."""
+    kind = call_kind()
+    c = calls.where(F.col("body_ok") & kind.isNotNull())
+    return (c.select("seq", F.explode(failure_array(kind)).alias("_f"))
+            .select("seq", "_f.field", "_f.rule"))
 
 
 def accepted_calls(calls: DataFrame, users: DataFrame) -> DataFrame:
-    """Calls that pass authorisation, have a usable body and fail no validation.
+    """Calls with their authorisation ``verdict`` and ``reject_reason``: null when
+    the call passes authorisation, has a usable body and fails no validation.
 
-    Also returns the refused ones as ``(seq, reason)``.
+    Everything is judged row by row (the users table is the only join), so the
+    same plan serves a batch and a stream.
     """
     judged = authorize(calls, users)
-    bad = validation_failures(calls).select("seq").distinct()
-    judged = judged.join(bad.withColumn("_invalid", F.lit(True)), "seq", "left")
+    kind = call_kind()
+    invalid = F.col("body_ok") & kind.isNotNull() & (F.size(failure_array(kind)) > 0)
     reason = (F.when(F.col("verdict") != "ok", F.col("verdict"))
               .when(~F.col("body_ok"), F.lit("invalid_request"))
-              .when(F.col("_invalid"), F.lit("invalid_value")))
-    return judged.withColumn("reject_reason", reason).drop("_invalid")
+              .when(invalid, F.lit("invalid_value")))
+    return judged.withColumn("reject_reason", reason)
 
 
 # ---- typed asset bodies ---------------------------------------------------

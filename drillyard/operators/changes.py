@@ -52,7 +52,18 @@ def calls_to(judged: DataFrame, method: str, resource: str, keyed: bool,
 
 def resolve_target(df: DataFrame, table: DataFrame, key_columns: list[str],
                    key_col: str = "target_key", out: str = "_tid") -> DataFrame:
-    """Attach the id of the row that ``key_col`` names (id or code), or null."""
+    """Attach the id of the row that ``key_col`` names (id or code), or null.
+
+    On a batch, the distinct requested keys probe the table first, so only
+    matches are shuffled back. A stream is joined with the table's key index
+    (a stream-static join).
+    """
+    if df.isStreaming:
+        index = (table.select("id", F.explode(F.array_distinct(F.array(
+            *[F.col(c) for c in key_columns]))).alias("_rk"))
+            .where(F.col("_rk").isNotNull()).dropDuplicates(["_rk"])
+            .select("_rk", F.col("id").alias(out)))
+        return df.join(index, df[key_col] == index["_rk"], "left").drop("_rk")
     keys = df.select(F.col(key_col).alias("request_key"))
     hit = resolve_keys(keys, table.select(*dict.fromkeys(["id"] + key_columns)), key_columns)
     hit = hit.select(F.col("request_key").alias("_rk"), F.col("id").alias(out))

@@ -32,7 +32,11 @@ def parse_calls(api_requests: DataFrame) -> DataFrame:
     Adds ``path_base``, ``resource``, ``target_key``, ``action`` and ``body_ok``
     to the call's own columns.
     """
-    calls = distinct_calls(api_requests)
+    return with_routes(distinct_calls(api_requests))
+
+
+def with_routes(calls: DataFrame) -> DataFrame:
+    """Route parts and body validity, row by row (also on a stream)."""
     base = F.substring_index(F.col("path"), "?", 1)
     seg = F.split(base, "/")
     resource, third, fourth = F.get(seg, 2), F.get(seg, 3), F.get(seg, 4)
