@@ -1,7 +1,7 @@
 import pytest
 
-from drillyard.operators import listings, rollups, views
-from drillyard.plans import reports
+from drillyard.operators import bom, events, history, listings, rollups, views
+from drillyard.plans import reports, requests
 from tests.oracle import assert_matches
 
 CASES = [
@@ -28,6 +28,14 @@ CASES = [
     ("contracts_expiring", listings.CONTRACTS_EXPIRING_SQL),
     ("contract_watchlist", listings.CONTRACT_WATCHLIST_SQL),
     ("list_users", listings.LIST_USERS_SQL),
+    ("recent_asset_history", history.RECENT_ASSET_HISTORY_SQL),
+    ("maintenance_log_history", history.MAINTENANCE_LOG_HISTORY_SQL),
+    ("notification_inbox", history.NOTIFICATION_INBOX_SQL),
+    ("unread_counts", history.UNREAD_COUNTS_SQL),
+    ("bom_tree", bom.BOM_TREE_SQL),
+    ("bom_summary", bom.BOM_SUMMARY_SQL),
+    ("asset_cost_by_rig", bom.ASSET_COST_BY_RIG_SQL),
+    ("list_bom", bom.LIST_BOM_SQL),
 ]
 
 
@@ -35,3 +43,18 @@ CASES = [
 def test_report_matches_reference_sql(spark, data_dir, duck, name, sql):
     df = getattr(reports, name)(spark, data_dir)
     assert_matches(df, duck, sql)
+
+
+def test_rate_limit_breaches_match_reference_sql(spark, data_dir, duck):
+    assert_matches(requests.rate_limit_breaches(spark, data_dir), duck,
+                   events.RATE_LIMIT_BREACHES_SQL)
+
+
+def test_rate_limits_with_low_thresholds(spark, data_dir, duck):
+    from drillyard.sources import api_log
+    from drillyard.sources.tables import read_table
+    calls = api_log.distinct_calls(read_table(spark, data_dir, "api_requests"))
+    got = events.rate_limit_breaches(calls, {"api": 3, "auth": 1})
+    sql = events.RATE_LIMIT_BREACHES_SQL.replace("then 200 else 20", "then 3 else 1")
+    assert got.count() > 0
+    assert_matches(got, duck, sql)
