@@ -13,21 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillyard.operators import changes, deletes, entity_changes
-from drillyard.session import ensure_utc, new_output_dir
+from drillyard.session import checkpoint_root, ensure_utc, new_output_dir
 from drillyard.sources import api_log
 from drillyard.sources.tables import Fleet, schema_of
 from drillyard.sources.writers import write_table
 
 
 class Batch:
-    """The tables before the batch, the judged calls and an output folder."""
+    """The tables before the batch, the judged calls and an output folder.
 
-    def __init__(self, spark: SparkSession, base: str, label: str, out_dir: str | None = None):
+    Only calls under ``resources`` are read (a pushed-down path prefix). They
+    are judged once and checkpointed to the shared checkpoint folder, so the
+    creates, patches and deletes of one job do not parse the log again.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, label: str, out_dir: str | None = None,
+                 resources: list[str] | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.fleet = Fleet(spark, base)
-        self.calls = api_log.parse_calls(self.fleet.api_requests)
-        self.judged = changes.judged_calls(self.calls, self.fleet.users)
+        raw = self.fleet.api_requests
+        if resources:
+            raw = api_log.calls_under(raw, resources)
+        self.calls = api_log.parse_calls(raw)
+        checkpoint_root(spark)
+        self.judged = changes.judged_calls(self.calls, self.fleet.users).checkpoint()
         self.out = out_dir or new_output_dir(spark, label)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
@@ -39,7 +49,7 @@ def _asset_table(df: DataFrame) -> DataFrame:
 
 
 def create_assets(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "create-assets", out_dir)
+    b = Batch(spark, base, "create-assets", out_dir, ["assets"])
     f = b.fleet
     res = changes.create_assets(b.judged, f.assets, f.rigs, f.companies, f.contracts)
     rows = b.write("created", res["rows"])
@@ -56,7 +66,7 @@ ASSET_REPORT = ["id", "asset_id", "name", "category", "status", "rig_id", "compa
 
 
 def patch_assets(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "patch-assets", out_dir)
+    b = Batch(spark, base, "patch-assets", out_dir, ["assets"])
     f = b.fleet
     res = changes.patch_assets(b.judged, f.assets, f.rigs, f.companies, f.contracts)
     report = b.write("patched", res["rows"])
@@ -69,7 +79,7 @@ def patch_assets(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def delete_assets(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-assets", out_dir)
+    b = Batch(spark, base, "delete-assets", out_dir, ["assets"])
     f = b.fleet
     res = deletes.delete_assets(b.judged, f.assets, f.asset_history, f.bom_items,
                                 f.maintenance_schedules, f.maintenance_logs, f.transfers)
@@ -82,7 +92,7 @@ def delete_assets(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 def apply_asset_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Creates, patches and deletes of one batch; writes every changed table."""
-    b = Batch(spark, base, "asset-changes", out_dir)
+    b = Batch(spark, base, "asset-changes", out_dir, ["assets"])
     f = b.fleet
     created = changes.create_assets(b.judged, f.assets, f.rigs, f.companies, f.contracts)
     patched = changes.patch_assets(b.judged, f.assets, f.rigs, f.companies, f.contracts)
@@ -108,9 +118,14 @@ def apply_asset_changes(spark: SparkSession, base: str, out_dir: str | None = No
                          "contract_id", "location", "value_usd", "created_by", "updated_at")
 
 
+RESOURCES = {"rigs": ["rigs"], "companies": ["companies"], "contracts": ["contracts"],
+             "maintenance_schedules": ["maintenance"], "bom_items": ["bom"],
+             "users": ["users", "auth"]}
+
+
 def _entity_job(spark, base, out_dir, label, table, run) -> DataFrame:
     """Write rejects, created and patched rows and the new table; return the report."""
-    b = Batch(spark, base, label, out_dir)
+    b = Batch(spark, base, label, out_dir, RESOURCES[table])
     res = run(b)
     created = b.write("created", res["created"])
     patched = b.write("patched", res["patched"])
@@ -164,34 +179,34 @@ def _write_all(b: Batch, res: dict, report: str) -> DataFrame:
 
 
 def delete_rigs(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-rigs", out_dir)
+    b = Batch(spark, base, "delete-rigs", out_dir, ["rigs"])
     f = b.fleet
     return _write_all(b, deletes.delete_rigs(b.judged, f.rigs, f.contracts, f.assets,
                                              f.transfers), "changes")
 
 
 def delete_companies(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-companies", out_dir)
+    b = Batch(spark, base, "delete-companies", out_dir, ["companies"])
     f = b.fleet
     return _write_all(b, deletes.delete_companies(b.judged, f.companies, f.rigs, f.contracts,
                                                   f.assets, f.transfers), "changes")
 
 
 def delete_contracts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-contracts", out_dir)
+    b = Batch(spark, base, "delete-contracts", out_dir, ["contracts"])
     f = b.fleet
     return _write_all(b, deletes.delete_contracts(b.judged, f.contracts, f.assets), "changes")
 
 
 def delete_schedules(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-schedules", out_dir)
+    b = Batch(spark, base, "delete-schedules", out_dir, ["maintenance"])
     f = b.fleet
     return _write_all(b, deletes.delete_schedules(b.judged, f.maintenance_schedules,
                                                   f.maintenance_logs), "removed")
 
 
 def delete_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-users", out_dir)
+    b = Batch(spark, base, "delete-users", out_dir, ["users"])
     f = b.fleet
     tables = {t: f.table(t) for t in deletes.USER_REFERENCES}
     return _write_all(b, deletes.delete_users(b.judged, f.users, f.notifications, tables),
@@ -199,5 +214,5 @@ def delete_users(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def delete_bom_subtrees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    b = Batch(spark, base, "delete-bom", out_dir)
+    b = Batch(spark, base, "delete-bom", out_dir, ["bom"])
     return _write_all(b, deletes.delete_bom_subtrees(b.judged, b.fleet.bom_items), "removed")

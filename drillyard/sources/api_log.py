@@ -26,6 +26,16 @@ def distinct_calls(api_requests: DataFrame) -> DataFrame:
     return api_requests.dropDuplicates(["seq"])
 
 
+def calls_under(api_requests: DataFrame, resources: list[str]) -> DataFrame:
+    """Calls whose path lies under any ``/api/{resource}``: a prefix filter the
+    Parquet reader applies to row groups, before any parsing."""
+    cond = None
+    for r in resources:
+        c = F.col("path").startswith(f"/api/{r}")
+        cond = c if cond is None else cond | c
+    return api_requests.where(cond)
+
+
 def parse_calls(api_requests: DataFrame) -> DataFrame:
     """Route parts and body validity of every distinct call.
 
