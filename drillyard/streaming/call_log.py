@@ -6,6 +6,7 @@ time advances between batches and windows and buffers can close.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from drillyard.sources.tables import schema_of
@@ -17,9 +18,17 @@ def call_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
             .parquet(landing_dir))
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A folder written by a stream, or no rows if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Everything that has landed so far, as a batch."""
-    return spark.read.schema(schema_of("api_requests")).parquet(landing_dir)
+    return read_output(spark, landing_dir, schema_of("api_requests"))
 
 
 def run_available(query_builder, name: str):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from drillyard.operators import changes, maintenance
 from drillyard.sources import api_log
 from drillyard.sources.writers import write_table
-from drillyard.streaming.call_log import call_log_stream, run_available
+from drillyard.streaming.call_log import call_log_stream, read_output, run_available
 
 UPDATE_SCHEMA = ("schedule_id string, pm_id string, last_done_date date, next_due_date date, "
                  "status string, completions bigint, updated_at timestamp, last_seq bigint, "
@@ -70,7 +70,7 @@ def start_completion_upserts(spark: SparkSession, landing_dir: str, users: DataF
 
 def current_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per completed schedule, its row from the newest batch that changed it."""
-    rows = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out_dir}/schedule_updates")
+    rows = read_output(spark, f"{out_dir}/schedule_updates", UPDATE_SCHEMA)
     newest = F.max_by(F.struct(*[c for c in rows.columns if c != "schedule_id"]), "batch_id")
     return rows.groupBy("schedule_id").agg(newest.alias("_r")).select("schedule_id", "_r.*")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from drillyard.operators.events import (
     DEFAULT_LIMITS, WINDOW, limit_names, limit_threshold, rate_limit_breaches)
 from drillyard.sources import api_log
-from drillyard.streaming.call_log import call_log_stream, read_landed, run_available
+from drillyard.streaming.call_log import call_log_stream, read_landed, read_output, run_available
 
 WINDOW_MINUTES = 15
 KEY = ["client", "window_start", "limit_name"]
@@ -58,8 +58,8 @@ def start_monitor(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
 def final_breaches(spark: SparkSession, landing_dir: str, out_dir: str,
                    limits: dict[str, int] | None = None, lateness_minutes: int = 30) -> DataFrame:
     """Emitted breaches plus those of windows the stream has not closed yet."""
-    emitted = spark.read.schema(
-        "client string, window_start timestamp, limit_name string, calls bigint").parquet(out_dir)
+    emitted = read_output(
+        spark, out_dir, "client string, window_start timestamp, limit_name string, calls bigint")
     landed = on_time(api_log.distinct_calls(read_landed(spark, landing_dir)), lateness_minutes)
     open_windows = rate_limit_breaches(landed, limits).join(emitted.select(*KEY), KEY, "left_anti")
     return emitted.unionByName(open_windows)

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from drillyard.operators import changes, transfers as tr
 from drillyard.sources import api_log
 from drillyard.sources.tables import schema_of
-from drillyard.streaming.call_log import call_log_stream, read_landed, run_available
+from drillyard.streaming.call_log import call_log_stream, read_landed, read_output, run_available
 
 LATENESS_HOURS = 6
 
@@ -290,7 +290,7 @@ def drain(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame],
           out_dir: str) -> DataFrame:
     """Fold the on-time events the stream still holds, from each transfer's last
     emitted state; returns their outputs (not written back to the stream)."""
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_dir}/transitions")
+    emitted = read_output(spark, f"{out_dir}/transitions", OUTPUT_SCHEMA)
     landed = api_log.with_routes(api_log.distinct_calls(read_landed(spark, landing_dir)))
     events = transfer_event_rows(landed.where(~late_condition()), tables["users"],
                                  tables["transfers"], tables["assets"], tables["rigs"],
@@ -328,3 +328,8 @@ def final_states(spark: SparkSession, transfers: DataFrame, outputs: DataFrame)
     untouched = transfers.join(gone, "id", "left_anti").select(
         "transfer_id", "status", "ops_action", "mgr_action", "updated_at")
     return untouched.unionByName(touched)
+
+
+def emitted_transitions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything the stream has emitted so far."""
+    return read_output(spark, f"{out_dir}/transitions", OUTPUT_SCHEMA)
