@@ -64,3 +64,16 @@ def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int,
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+
+
+def paginate(df: DataFrame, order: list[Column], page: int, limit: int) -> DataFrame:
+    """Rows of one 1-based page of ``limit`` rows in ``order`` (a total order).
+
+    Positions are numbered across the cluster first, so a deep page costs
+    the same as the first one.
+    """
+    if page < 1 or limit < 1:
+        raise ValueError("page and limit start at 1")
+    numbered = global_position(df, order, name="_pos")
+    first = (page - 1) * limit + 1
+    return numbered.where(F.col("_pos").between(first, first + limit - 1)).drop("_pos")

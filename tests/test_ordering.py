@@ -19,3 +19,12 @@ def test_global_position_equals_a_sorted_enumeration(spark):
 def test_global_position_of_an_empty_result(spark):
     df = spark.createDataFrame([], "id long")
     assert global_position(df, [F.col("id")]).count() == 0
+
+
+def test_pages_partition_the_result(spark):
+    from drillyard.functions.ordering import paginate
+    df = spark.createDataFrame([(i, i % 7) for i in range(95)], "id long, g int")
+    order = [F.col("g"), F.col("id")]
+    pages = [{r.id for r in paginate(df, order, p, 10).collect()} for p in range(1, 12)]
+    assert [len(p) for p in pages] == [10] * 9 + [5, 0]
+    assert set().union(*pages) == set(range(95))
