@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drillyard.functions.ordering import global_position, rig_order
-from drillyard.functions.predicates import is_due_soon, is_overdue
+from drillyard.functions.predicates import as_date, is_due_soon, is_overdue
 from drillyard.functions.text import search_any, where_opt
 
 MONEY_SUM = "decimal(28,2)"
@@ -160,7 +160,6 @@ def rig_kpis(rigs: DataFrame) -> DataFrame:
 
 
 def contract_kpis(contracts: DataFrame, as_of, window_days: int = 30) -> DataFrame:
-    from drillyard.functions.predicates import as_date
     c = contracts
     day = as_date(as_of)
     active = c.status == "Active"
@@ -319,3 +318,85 @@ select count(*)::bigint as total,
   count(*) filter (where status = 'Rejected')::bigint as rejected
 from transfers
 """
+
+
+def maintenance_cost_by_rig(rigs: DataFrame, assets: DataFrame, schedules: DataFrame,
+                            logs: DataFrame) -> DataFrame:
+    """Per rig: completions logged against its assets' schedules, with their
+    hours and cost, for maintenance spend review. Rigs without any give zeros.
+
+    Logs are summed per schedule, schedules per asset, assets per rig, so every
+    shuffle carries partial sums only.
+    """
+    per_schedule = logs.groupBy(F.col("schedule_id").alias("_sid")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("actual_hours").alias("_h"),
+        F.sum("actual_cost").alias("_c"))
+    s = schedules.select(F.col("id").alias("_sid"), F.col("asset_id").alias("_aid"))
+    per_asset = s.join(per_schedule, "_sid").groupBy("_aid").agg(
+        F.sum("_n").alias("_n"), F.sum("_h").alias("_h"), F.sum("_c").alias("_c"))
+    a = assets.where(F.col("rig_id").isNotNull()).select(F.col("id").alias("_aid"),
+                                                          F.col("rig_id").alias("_rig"))
+    per_rig = a.join(per_asset, "_aid").groupBy("_rig").agg(
+        F.sum("_n").alias("_n"), F.sum("_h").alias("_h"), F.sum("_c").alias("_c"))
+    j = rigs.join(per_rig, rigs["id"] == per_rig["_rig"], "left")
+    out = j.select(
+        "rig_id", "rig_number", F.col("name").alias("rig_name"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("completions"),
+        F.coalesce(F.col("_h"), F.lit(0)).cast("decimal(28,2)").alias("actual_hours"),
+        F.coalesce(F.col("_c"), F.lit(0)).cast("decimal(28,2)").alias("actual_cost"))
+    return global_position(out, rig_order())
+
+
+AGING_BUCKETS = [(1, 7, "1-7"), (8, 30, "8-30"), (31, 90, "31-90"), (91, None, "over 90")]
+
+
+def overdue_aging(rigs: DataFrame, assets: DataFrame, schedules: DataFrame, as_of) -> DataFrame:
+    """Per rig: overdue schedules of its assets by days overdue on ``as_of``
+    (1-7, 8-30, 31-90, over 90), for planning which backlog to clear first."""
+    s = schedules.where(is_overdue(F.col("status"), F.col("next_due_date"), as_of))
+    late = F.datediff(as_date(as_of), F.col("next_due_date"))
+    cols = []
+    for lo, hi, name in AGING_BUCKETS:
+        cond = (late >= lo) if hi is None else late.between(lo, hi)
+        cols.append(_count_if(cond).alias(name.replace("-", "_to_").replace(" ", "_")))
+    per_asset = s.groupBy(F.col("asset_id").alias("_aid")).agg(*cols)
+    names = [c for c in per_asset.columns if c != "_aid"]
+    a = assets.where(F.col("rig_id").isNotNull()).select(F.col("id").alias("_aid"),
+                                                          F.col("rig_id").alias("_rig"))
+    per_rig = a.join(per_asset, "_aid").groupBy("_rig").agg(
+        *[F.sum(c).alias(c) for c in names])
+    j = rigs.join(per_rig, rigs["id"] == per_rig["_rig"], "left")
+    out = j.select("rig_id", "rig_number", F.col("name").alias("rig_name"),
+                   *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(f"overdue_{c}")
+                     for c in names])
+    return global_position(out, rig_order())
+
+
+MAINTENANCE_COST_BY_RIG_SQL = f"""
+select r.rig_id, r.rig_number, r.name as rig_name, count(l.id)::bigint as completions,
+  coalesce(sum(l.actual_hours), 0)::decimal(28,2) as actual_hours,
+  coalesce(sum(l.actual_cost), 0)::decimal(28,2) as actual_cost,
+  {_RIG_ORDER_SQL}::bigint as position
+from rigs r
+left join assets a on a.rig_id = r.id
+left join maintenance_schedules s on s.asset_id = a.id
+left join maintenance_logs l on l.schedule_id = s.id
+group by r.id, r.rig_id, r.rig_number, r.name
+"""
+
+OVERDUE_AGING_SQL = f"""
+with o as (
+  select s.asset_id, (date '2025-01-15' - s.next_due_date) as late
+  from maintenance_schedules s
+  where s.status not in ('Completed','Cancelled') and s.next_due_date < date '2025-01-15')
+select r.rig_id, r.rig_number, r.name as rig_name,
+  count(o.late) filter (where o.late between 1 and 7)::bigint as overdue_1_to_7,
+  count(o.late) filter (where o.late between 8 and 30)::bigint as overdue_8_to_30,
+  count(o.late) filter (where o.late between 31 and 90)::bigint as overdue_31_to_90,
+  count(o.late) filter (where o.late >= 91)::bigint as overdue_over_90,
+  {_RIG_ORDER_SQL}::bigint as position
+from rigs r
+left join assets a on a.rig_id = r.id
+left join o on o.asset_id = a.id
+group by r.id, r.rig_id, r.rig_number, r.name
+"""

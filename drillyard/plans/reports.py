@@ -215,3 +215,14 @@ def dashboard_snapshot(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, user
     return dashboard.dashboard_snapshot(f.assets, f.rigs, f.companies, f.contracts,
                                         f.maintenance_schedules, f.transfers, f.notifications,
                                         f.users, user_id, as_of, generated_at)
+
+
+def maintenance_cost_by_rig(spark: SparkSession, base: str) -> DataFrame:
+    f = _fleet(spark, base)
+    return rollups.maintenance_cost_by_rig(f.rigs, f.assets, f.maintenance_schedules,
+                                           f.maintenance_logs)
+
+
+def overdue_aging(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    f = _fleet(spark, base)
+    return rollups.overdue_aging(f.rigs, f.assets, f.maintenance_schedules, as_of)

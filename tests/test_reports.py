@@ -36,6 +36,8 @@ CASES = [
     ("bom_summary", bom.BOM_SUMMARY_SQL),
     ("asset_cost_by_rig", bom.ASSET_COST_BY_RIG_SQL),
     ("list_bom", bom.LIST_BOM_SQL),
+    ("maintenance_cost_by_rig", rollups.MAINTENANCE_COST_BY_RIG_SQL),
+    ("overdue_aging", rollups.OVERDUE_AGING_SQL),
 ]
 
 
