@@ -112,7 +112,7 @@ def _not_float_at_least(r: Column, low: float) -> Column:
 
 
 def validation_rules() -> dict[str, list[tuple[str, str, object]]]:
-    """Per call kind: (body key, rule name, failing test) in the reference's order.
+    """Per call kind: (body key, rule name, failing test) in checking order.
 
     Rule names are the validator names: notEmpty, isIn, isDate, isInt,
     isFloat, isEmail.
