@@ -38,7 +38,15 @@ class Batch:
         self.calls = api_log.parse_calls(raw)
         checkpoint_root(spark)
         self.judged = changes.judged_calls(self.calls, self.fleet.users).checkpoint()
-        self.out = out_dir or new_output_dir(spark, label)
+        self._out = out_dir
+        self._label = label
+
+    @property
+    def out(self) -> str:
+        """The job's output folder, made on first use."""
+        if self._out is None:
+            self._out = new_output_dir(self.spark, self._label)
+        return self._out
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         return self.spark.read.parquet(write_table(df, f"{self.out}/{name}"))
