@@ -318,3 +318,51 @@ def active_sessions(calls: DataFrame, users: DataFrame, now) -> DataFrame:
     j = logins.join(last_out, logins["user_id"] == last_out["_u"], "left")
     return j.where(F.col("_out").isNull() | (F.col("login_ts") >= F.col("_out"))).select(
         "user_id", "login_seq", "login_ts", "expires_at")
+
+
+# Reference SQL for DuckDB over the tables registered under their names.
+AUTHORIZE_REQUESTS_SQL = """
+with c as (select distinct on (seq) * from api_requests),
+p as (select *, string_split(split_part(path, '?', 1), '/') as seg from c),
+q as (select seq, actor_id, method, seg[3] as resource,
+        case when seg[3] = 'bom' and seg[4] = 'tree' then seg[5]
+             when seg[4] in ('read-all','login','logout','register','refresh','summary',
+                             'by-rig','alerts','expiring','me') then null else seg[4] end as tgt,
+        case when seg[3] = 'bom' and seg[4] = 'tree' then 'tree'
+             when seg[4] in ('read-all','login','logout','register','refresh','summary',
+                             'by-rig','alerts','expiring','me') then seg[4] else seg[5] end as act
+      from p)
+select q.seq, q.actor_id, u.role,
+  case when q.resource = 'auth' and q.act in ('login','register','refresh') then 'ok'
+       when q.actor_id is null then 'unauthenticated'
+       when u.id is null or u.status <> 'Active' then 'inactive_actor'
+       when (case
+         when q.method = 'GET' and q.resource = 'users' and q.tgt is null
+           then u.role in ('Admin','Asset Manager')
+         when q.method = 'GET' or (q.resource = 'auth' and q.act = 'logout')
+           or q.resource = 'notifications' then true
+         when q.resource = 'users' and q.method = 'PUT'
+           then q.tgt = q.actor_id or q.tgt = u.email or u.role = 'Admin'
+         when q.resource = 'users' and q.method in ('POST','DELETE') then u.role = 'Admin'
+         when q.method = 'DELETE' and q.resource = 'transfers' then u.role <> 'Viewer'
+         when q.method = 'DELETE' then u.role in ('Admin','Asset Manager')
+         when q.act = 'approve-ops' then u.role in ('Admin','Operations Manager')
+         when q.act = 'approve-mgr' then u.role in ('Admin','Asset Manager')
+         else u.role in ('Admin','Asset Manager','Operations Manager','Editor') end)
+       then 'ok' else 'forbidden' end as verdict
+from q left join users u on u.id = q.actor_id
+"""
+
+LAST_LOGINS_SQL = """
+with c as (select distinct on (seq) * from api_requests),
+l as (select c.ts, case when json_valid(c.body)
+        then lower(trim(json_extract_string(c.body, '$.email'))) end as email
+      from c where c.method = 'POST' and split_part(c.path, '?', 1) = '/api/auth/login'
+        and c.auth_ok
+        and coalesce(case when json_valid(c.body) then json_type(c.body) = 'OBJECT' end, false)),
+m as (select u.id, max(l.ts) as ts from users u join l on l.email = u.email
+      where u.status = 'Active' group by u.id)
+select u.id as user_id, greatest(u.last_login, m.ts) as last_login
+from users u left join m on m.id = u.id
+where u.status = 'Active'
+"""

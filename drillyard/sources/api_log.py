@@ -99,3 +99,20 @@ def as_bool(raw: Column) -> Column:
 def failed(raw: Column, typed: Column) -> Column:
     """True when a value was given but could not be converted."""
     return raw.isNotNull() & typed.isNull()
+
+
+# Reference SQL for DuckDB over the tables registered under their names.
+PARSE_API_REQUESTS_SQL = """
+with c as (select distinct on (seq) * from api_requests),
+p as (select *, split_part(path, '?', 1) as path_base,
+        string_split(split_part(path, '?', 1), '/') as seg from c),
+q as (select *, seg[3] as resource,
+        seg[3] = 'bom' and seg[4] = 'tree' as is_tree,
+        seg[4] in ('read-all','login','logout','register','refresh','summary','by-rig',
+                   'alerts','expiring','me') as fixed from p)
+select seq, ts, received_at, actor_id, method, path_base, resource,
+  case when is_tree then seg[5] when fixed then null else seg[4] end as target_key,
+  case when is_tree then 'tree' when fixed then seg[4] else seg[5] end as action,
+  (body is null or coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false)) as body_ok
+from q
+"""

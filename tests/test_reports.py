@@ -60,3 +60,13 @@ def test_rate_limits_with_low_thresholds(spark, data_dir, duck):
     sql = events.RATE_LIMIT_BREACHES_SQL.replace("then 200 else 20", "then 3 else 1")
     assert got.count() > 0
     assert_matches(got, duck, sql)
+
+
+def test_request_jobs_match_reference_sql(spark, data_dir, duck):
+    from drillyard.operators import access
+    from drillyard.sources import api_log
+    assert_matches(requests.parse_api_requests(spark, data_dir), duck,
+                   api_log.PARSE_API_REQUESTS_SQL)
+    assert_matches(requests.authorize_requests(spark, data_dir), duck,
+                   access.AUTHORIZE_REQUESTS_SQL)
+    assert_matches(requests.last_logins(spark, data_dir), duck, access.LAST_LOGINS_SQL)
