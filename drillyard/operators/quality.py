@@ -198,3 +198,164 @@ def load_if_absent(table: DataFrame, batch: DataFrame, key: str,
     new = first.join(table.select(key), key, "left_anti")
     return (table.withColumn("from_batch", F.lit(False))
             .unionByName(new.withColumn("from_batch", F.lit(True))))
+
+
+# Reference SQL for DuckDB over the tables registered under their names.
+CHECK_REFERENCES_SQL = """
+select distinct 'rigs' as table_name, c.id, 'company_id' as column_name, c.company_id as missing_value
+from rigs c where c.company_id is not null
+  and not exists (select 1 from companies p where p.id = c.company_id)
+union
+select distinct 'contracts' as table_name, c.id, 'company_id' as column_name, c.company_id as missing_value
+from contracts c where c.company_id is not null
+  and not exists (select 1 from companies p where p.id = c.company_id)
+union
+select distinct 'assets' as table_name, c.id, 'company_id' as column_name, c.company_id as missing_value
+from assets c where c.company_id is not null
+  and not exists (select 1 from companies p where p.id = c.company_id)
+union
+select distinct 'transfers' as table_name, c.id, 'dest_company_id' as column_name, c.dest_company_id as missing_value
+from transfers c where c.dest_company_id is not null
+  and not exists (select 1 from companies p where p.id = c.dest_company_id)
+union
+select distinct 'contracts' as table_name, c.id, 'rig_id' as column_name, c.rig_id as missing_value
+from contracts c where c.rig_id is not null
+  and not exists (select 1 from rigs p where p.id = c.rig_id)
+union
+select distinct 'assets' as table_name, c.id, 'rig_id' as column_name, c.rig_id as missing_value
+from assets c where c.rig_id is not null
+  and not exists (select 1 from rigs p where p.id = c.rig_id)
+union
+select distinct 'transfers' as table_name, c.id, 'dest_rig_id' as column_name, c.dest_rig_id as missing_value
+from transfers c where c.dest_rig_id is not null
+  and not exists (select 1 from rigs p where p.id = c.dest_rig_id)
+union
+select distinct 'assets' as table_name, c.id, 'contract_id' as column_name, c.contract_id as missing_value
+from assets c where c.contract_id is not null
+  and not exists (select 1 from contracts p where p.id = c.contract_id)
+union
+select distinct 'asset_history' as table_name, c.id, 'asset_id' as column_name, c.asset_id as missing_value
+from asset_history c where c.asset_id is not null
+  and not exists (select 1 from assets p where p.id = c.asset_id)
+union
+select distinct 'bom_items' as table_name, c.id, 'asset_id' as column_name, c.asset_id as missing_value
+from bom_items c where c.asset_id is not null
+  and not exists (select 1 from assets p where p.id = c.asset_id)
+union
+select distinct 'maintenance_schedules' as table_name, c.id, 'asset_id' as column_name, c.asset_id as missing_value
+from maintenance_schedules c where c.asset_id is not null
+  and not exists (select 1 from assets p where p.id = c.asset_id)
+union
+select distinct 'transfers' as table_name, c.id, 'asset_id' as column_name, c.asset_id as missing_value
+from transfers c where c.asset_id is not null
+  and not exists (select 1 from assets p where p.id = c.asset_id)
+union
+select distinct 'bom_items' as table_name, c.id, 'parent_id' as column_name, c.parent_id as missing_value
+from bom_items c where c.parent_id is not null
+  and not exists (select 1 from bom_items p where p.id = c.parent_id)
+union
+select distinct 'maintenance_logs' as table_name, c.id, 'schedule_id' as column_name, c.schedule_id as missing_value
+from maintenance_logs c where c.schedule_id is not null
+  and not exists (select 1 from maintenance_schedules p where p.id = c.schedule_id)
+union
+select distinct 'contracts' as table_name, c.id, 'created_by' as column_name, c.created_by as missing_value
+from contracts c where c.created_by is not null
+  and not exists (select 1 from users p where p.id = c.created_by)
+union
+select distinct 'assets' as table_name, c.id, 'created_by' as column_name, c.created_by as missing_value
+from assets c where c.created_by is not null
+  and not exists (select 1 from users p where p.id = c.created_by)
+union
+select distinct 'maintenance_schedules' as table_name, c.id, 'created_by' as column_name, c.created_by as missing_value
+from maintenance_schedules c where c.created_by is not null
+  and not exists (select 1 from users p where p.id = c.created_by)
+union
+select distinct 'asset_history' as table_name, c.id, 'changed_by' as column_name, c.changed_by as missing_value
+from asset_history c where c.changed_by is not null
+  and not exists (select 1 from users p where p.id = c.changed_by)
+union
+select distinct 'maintenance_logs' as table_name, c.id, 'completed_by_user_id' as column_name, c.completed_by_user_id as missing_value
+from maintenance_logs c where c.completed_by_user_id is not null
+  and not exists (select 1 from users p where p.id = c.completed_by_user_id)
+union
+select distinct 'transfers' as table_name, c.id, 'requested_by' as column_name, c.requested_by as missing_value
+from transfers c where c.requested_by is not null
+  and not exists (select 1 from users p where p.id = c.requested_by)
+union
+select distinct 'transfers' as table_name, c.id, 'ops_approved_by' as column_name, c.ops_approved_by as missing_value
+from transfers c where c.ops_approved_by is not null
+  and not exists (select 1 from users p where p.id = c.ops_approved_by)
+union
+select distinct 'transfers' as table_name, c.id, 'mgr_approved_by' as column_name, c.mgr_approved_by as missing_value
+from transfers c where c.mgr_approved_by is not null
+  and not exists (select 1 from users p where p.id = c.mgr_approved_by)
+union
+select distinct 'notifications' as table_name, c.id, 'user_id' as column_name, c.user_id as missing_value
+from notifications c where c.user_id is not null
+  and not exists (select 1 from users p where p.id = c.user_id)
+"""
+
+CHECK_UNIQUE_SQL = """
+select 'companies' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from companies) where id is not null group by id having count(*) > 1
+union all
+select 'companies' as table_name, 'company_code' as column_name, company_code::varchar as value, count(*)::bigint as holders
+from (select distinct * from companies) where company_code is not null group by company_code having count(*) > 1
+union all
+select 'users' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from users) where id is not null group by id having count(*) > 1
+union all
+select 'users' as table_name, 'email' as column_name, email::varchar as value, count(*)::bigint as holders
+from (select distinct * from users) where email is not null group by email having count(*) > 1
+union all
+select 'rigs' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from rigs) where id is not null group by id having count(*) > 1
+union all
+select 'rigs' as table_name, 'rig_id' as column_name, rig_id::varchar as value, count(*)::bigint as holders
+from (select distinct * from rigs) where rig_id is not null group by rig_id having count(*) > 1
+union all
+select 'rigs' as table_name, 'rig_number' as column_name, rig_number::varchar as value, count(*)::bigint as holders
+from (select distinct * from rigs) where rig_number is not null group by rig_number having count(*) > 1
+union all
+select 'rigs' as table_name, 'name' as column_name, name::varchar as value, count(*)::bigint as holders
+from (select distinct * from rigs) where name is not null group by name having count(*) > 1
+union all
+select 'contracts' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from contracts) where id is not null group by id having count(*) > 1
+union all
+select 'contracts' as table_name, 'contract_no' as column_name, contract_no::varchar as value, count(*)::bigint as holders
+from (select distinct * from contracts) where contract_no is not null group by contract_no having count(*) > 1
+union all
+select 'assets' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from assets) where id is not null group by id having count(*) > 1
+union all
+select 'assets' as table_name, 'asset_id' as column_name, asset_id::varchar as value, count(*)::bigint as holders
+from (select distinct * from assets) where asset_id is not null group by asset_id having count(*) > 1
+union all
+select 'asset_history' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from asset_history) where id is not null group by id having count(*) > 1
+union all
+select 'bom_items' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from bom_items) where id is not null group by id having count(*) > 1
+union all
+select 'bom_items' as table_name, 'bom_id' as column_name, bom_id::varchar as value, count(*)::bigint as holders
+from (select distinct * from bom_items) where bom_id is not null group by bom_id having count(*) > 1
+union all
+select 'maintenance_schedules' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from maintenance_schedules) where id is not null group by id having count(*) > 1
+union all
+select 'maintenance_schedules' as table_name, 'pm_id' as column_name, pm_id::varchar as value, count(*)::bigint as holders
+from (select distinct * from maintenance_schedules) where pm_id is not null group by pm_id having count(*) > 1
+union all
+select 'maintenance_logs' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from maintenance_logs) where id is not null group by id having count(*) > 1
+union all
+select 'transfers' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from transfers) where id is not null group by id having count(*) > 1
+union all
+select 'transfers' as table_name, 'transfer_id' as column_name, transfer_id::varchar as value, count(*)::bigint as holders
+from (select distinct * from transfers) where transfer_id is not null group by transfer_id having count(*) > 1
+union all
+select 'notifications' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
+from (select distinct * from notifications) where id is not null group by id having count(*) > 1
+"""

@@ -70,3 +70,11 @@ def test_request_jobs_match_reference_sql(spark, data_dir, duck):
     assert_matches(requests.authorize_requests(spark, data_dir), duck,
                    access.AUTHORIZE_REQUESTS_SQL)
     assert_matches(requests.last_logins(spark, data_dir), duck, access.LAST_LOGINS_SQL)
+
+
+def test_quality_checks_match_reference_sql(spark, data_dir, duck):
+    from drillyard.operators import quality
+    from drillyard.plans import quality_jobs
+    assert_matches(quality_jobs.check_references(spark, data_dir), duck,
+                   quality.CHECK_REFERENCES_SQL)
+    assert_matches(quality_jobs.check_unique(spark, data_dir), duck, quality.CHECK_UNIQUE_SQL)
