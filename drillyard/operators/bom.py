@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillyard.functions.keys import resolve_keys
-from drillyard.functions.ordering import global_position
+from drillyard.functions.ordering import global_position, position_within
 from drillyard.functions.text import filter_equal, search_any, where_opt
 from drillyard.operators.views import lookup
 from drillyard.session import checkpoint_root
@@ -75,11 +75,10 @@ def bom_tree(items: DataFrame, max_depth: int = 10_000) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    w = Window.partitionBy("asset_id").orderBy("_keys")
-    return out.select(
+    rows = out.select(
         "asset_id", "id", "bom_id", "name", "parent_name", F.col("depth").cast("int"),
-        "path", line_cost().alias("total_cost"),
-        F.row_number().over(w).cast("long").alias("pre_order"))
+        "path", line_cost().alias("total_cost"), "_keys")
+    return position_within(rows, ["asset_id"], [F.col("_keys")], name="pre_order").drop("_keys")
 
 
 def bom_integrity(items: DataFrame, tree: DataFrame) -> DataFrame:

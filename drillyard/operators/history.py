@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drillyard.functions.ordering import position_within
 from drillyard.operators.views import lookup
 
 
@@ -29,11 +30,15 @@ def recent_asset_history(history: DataFrame, users: DataFrame, n: int = 50) -> D
 
 
 def maintenance_log_history(logs: DataFrame) -> DataFrame:
-    """Every completion log, numbered per schedule newest completion first."""
-    w = Window.partitionBy("schedule_id").orderBy(F.col("completion_date").desc(),
-                                                  F.col("id").desc())
-    return logs.select("schedule_id", "id", "completion_date", "completed_by", "actual_hours",
-                       "actual_cost", F.row_number().over(w).cast("long").alias("position"))
+    """Every completion log, numbered per schedule newest completion first.
+
+    Numbered with ``position_within``, so a schedule holding a large share of
+    all logs is spread over several tasks.
+    """
+    rows = logs.select("schedule_id", "id", "completion_date", "completed_by", "actual_hours",
+                       "actual_cost")
+    return position_within(rows, ["schedule_id"],
+                           [F.col("completion_date").desc(), F.col("id").desc()])
 
 
 def notification_inbox(notifications: DataFrame, users: DataFrame, limit: int = 50,

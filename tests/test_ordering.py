@@ -28,3 +28,25 @@ def test_pages_partition_the_result(spark):
     pages = [{r.id for r in paginate(df, order, p, 10).collect()} for p in range(1, 12)]
     assert [len(p) for p in pages] == [10] * 9 + [5, 0]
     assert set().union(*pages) == set(range(95))
+
+
+def test_position_within_spreads_a_hot_key_and_numbers_it_whole(spark):
+    from drillyard.functions.ordering import position_within
+    rows = [("hot", i) for i in range(300)] + [(f"k{i % 5}", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {(r.k, r.v): r.p for r in
+           position_within(df, ["k"], [F.col("v").desc()], name="p", partitions=9).collect()}
+    want = {}
+    for key in {k for k, _ in rows}:
+        vals = sorted((v for k, v in rows if k == key), reverse=True)
+        want.update({(key, v): i for i, v in enumerate(vals, 1)})
+    assert got == want
+
+
+def test_positions_are_exact_beyond_the_range_sample(spark):
+    # more rows than the range partitioner samples, so its cut points are random
+    n = 30000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("v"), F.col("id"))
+    got = global_position(df, [F.col("v"), F.col("id")], partitions=6)
+    bad = got.where(F.col("position") != F.col("v") + 1).count()
+    assert bad == 0 and got.count() == n
