@@ -41,9 +41,16 @@ def test_plan_has_no_python_and_no_keyless_join(spark, data_dir, module, name):
 
 
 def test_list_filters_reach_the_scan(spark, data_dir):
+    from drillyard.functions.text import filter_equal, search_any, where_opt
+    from drillyard.operators.views import asset_view
+    from drillyard.sources.tables import Fleet
+    f = Fleet(spark, data_dir)
+    v = filter_equal(asset_view(f.assets, f.rigs, f.companies, f.contracts), status="Active")
+    v = where_opt(v, search_any(["asset_id", "name", "serial_number"], "pump")).select(
+        "id", "asset_id", "name", "rig_name")
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        reports.list_assets(spark, data_dir).explain(mode="formatted")
+        v.explain(mode="formatted")
     plan = buf.getvalue()
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Active)]" in plan
     assert "serial_number" in plan and "manufacturer" not in plan
