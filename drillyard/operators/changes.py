@@ -107,19 +107,22 @@ def first_per_key(df: DataFrame, keys: list[str], reason_col: str = "reason",
                   reason: str = "duplicate") -> DataFrame:
     """Among accepted rows sharing any key value, later calls become duplicates.
 
-    Null keys never clash. Calls already rejected do not take a key.
+    Null keys never clash. Calls already rejected do not take a key. The first
+    seq per key value comes from an aggregation (partial on the map side), so
+    a value repeated by many calls is never gathered into one window.
     """
     out = df
+    open_ = F.col(reason_col).isNull()
     for k in keys:
-        w = Window.partitionBy(F.col(k)).orderBy("seq")
-        rank = F.when(F.col(k).isNotNull() & F.col(reason_col).isNull(),
-                      F.row_number().over(w))
-        out = out.withColumn(f"_n_{k}", rank)
-    taken = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_n_{k}") > 1, F.lit(False))
-                                        for k in keys])
-    out = out.withColumn(reason_col, F.when(F.col(reason_col).isNull() & taken, F.lit(reason))
+        winners = (df.where(F.col(k).isNotNull() & open_).groupBy(F.col(k).alias(f"_wk_{k}"))
+                   .agg(F.min("seq").alias(f"_w_{k}")))
+        out = out.join(winners, out[k] == winners[f"_wk_{k}"], "left").drop(f"_wk_{k}")
+    taken = reduce(lambda a, b: a | b, [
+        F.coalesce(F.col(k).isNotNull() & (F.col("seq") != F.col(f"_w_{k}")), F.lit(False))
+        for k in keys])
+    out = out.withColumn(reason_col, F.when(open_ & taken, F.lit(reason))
                          .otherwise(F.col(reason_col)))
-    return out.drop(*[f"_n_{k}" for k in keys])
+    return out.drop(*[f"_w_{k}" for k in keys])
 
 
 def empty_to_null(c: Column, numeric: bool = False) -> Column:
