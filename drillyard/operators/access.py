@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillyard.sources import api_log
-from drillyard.sources.api_log import DATE_RE, INTEGER_RE
+from drillyard.sources.api_log import INTEGER_RE
 from drillyard.sources.tables import ENUMS
 from drillyard.functions.text import trim_ws
 

@@ -28,7 +28,6 @@ from pyspark.sql.types import StructType
 
 from drillyard.operators import changes, transfers as tr
 from drillyard.sources import api_log
-from drillyard.sources.tables import schema_of
 from drillyard.streaming.call_log import call_log_stream, read_landed, read_output, run_available
 
 LATENESS_HOURS = 6

@@ -1,7 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
-
 from drillyard.operators import access
 from drillyard.sources import api_log
 from tests.builders import call, table, user
