@@ -59,10 +59,10 @@ def resolve_target(df: DataFrame, table: DataFrame, key_columns: list[str],
     (a stream-static join).
     """
     if df.isStreaming:
-        index = (table.select("id", F.explode(F.array_distinct(F.array(
+        index = static_side(table.select("id", F.explode(F.array_distinct(F.array(
             *[F.col(c) for c in key_columns]))).alias("_rk"))
             .where(F.col("_rk").isNotNull()).dropDuplicates(["_rk"])
-            .select("_rk", F.col("id").alias(out)))
+            .select("_rk", F.col("id").alias(out)), df)
         return df.join(index, df[key_col] == index["_rk"], "left").drop("_rk")
     keys = df.select(F.col(key_col).alias("request_key"))
     hit = resolve_keys(keys, table.select(*dict.fromkeys(["id"] + key_columns)), key_columns)
@@ -70,10 +70,17 @@ def resolve_target(df: DataFrame, table: DataFrame, key_columns: list[str],
     return df.join(hit, df[key_col] == hit["_rk"], "left").drop("_rk")
 
 
+def static_side(index: DataFrame, probe: DataFrame) -> DataFrame:
+    """Keep a derived lookup table in memory when a stream probes it, so each
+    micro-batch reuses it instead of re-deriving it from the static tables.
+    (It is rebuilt from its lineage if an executor holding it is lost.)"""
+    return index.cache() if probe.isStreaming else index
+
+
 def flag_known(df: DataFrame, col: str, parent: DataFrame, flag: str,
                parent_col: str = "id") -> DataFrame:
     """``flag`` is true when ``col`` is null or names an existing parent row."""
-    p = parent.select(F.col(parent_col).alias(f"_k_{flag}")).distinct()
+    p = static_side(parent.select(F.col(parent_col).alias(f"_k_{flag}")).distinct(), df)
     j = df.join(p, df[col] == p[f"_k_{flag}"], "left")
     return j.withColumn(flag, F.col(col).isNull() | F.col(f"_k_{flag}").isNotNull()).drop(
         f"_k_{flag}")
@@ -85,7 +92,8 @@ def flag_taken(df: DataFrame, col: str, table: DataFrame, flag: str,
     tc = F.col(table_col or col)
     if normalise is not None:
         tc = normalise(tc)
-    held = table.select(tc.alias(f"_h_{flag}")).where(F.col(f"_h_{flag}").isNotNull()).distinct()
+    held = static_side(table.select(tc.alias(f"_h_{flag}"))
+                       .where(F.col(f"_h_{flag}").isNotNull()).distinct(), df)
     j = df.join(held, df[col] == held[f"_h_{flag}"], "left")
     return j.withColumn(flag, F.col(f"_h_{flag}").isNotNull()).drop(f"_h_{flag}")
 

@@ -239,6 +239,7 @@ def transfer_event_rows(calls: DataFrame, users: DataFrame, transfers: DataFrame
            "status", "ops_approved_by", "ops_action", "ops_date", "ops_comment",
            "mgr_approved_by", "mgr_action", "mgr_date", "mgr_comment", "updated_at"]],
         F.col("id").alias("init_row_id")).where(F.col("_k").isNotNull()).dropDuplicates(["_k"])
+    index = changes.static_side(index, calls)
     decisions = tr.transfer_events(judged)
     decisions = decisions.join(index, decisions["transfer_key"] == index["_k"], "left").drop("_k")
     decisions = decisions.withColumn("key", F.coalesce(
