@@ -110,9 +110,7 @@ def fold(state: dict, events: list[dict]) -> list[dict]:
             verdict = e["pre"]
         elif status is None:
             verdict = "not_found"
-        elif kind == "approve-ops" and status != "Pending":
-            verdict = "wrong_state"
-        elif kind == "approve-mgr" and status != "Ops Approved":
+        elif kind in tr.DECISION_STATE and status != tr.DECISION_STATE[kind]:
             verdict = "wrong_state"
         elif kind == "cancel" and status not in ("Pending", "On Hold"):
             verdict = "not_found"
