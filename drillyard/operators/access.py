@@ -366,3 +366,28 @@ select u.id as user_id, greatest(u.last_login, m.ts) as last_login
 from users u left join m on m.id = u.id
 where u.status = 'Active'
 """
+
+USER_PROFILES_SQL = """
+with c as (select distinct on (seq) * from api_requests),
+s as (select seq, actor_id, method, string_split(split_part(path, '?', 1), '/') as seg from c),
+r as (select seq, actor_id, case when seg[4] = 'me' then 'me' else seg[4] end as k
+      from s where method = 'GET' and len(seg) = 4
+        and (seg[3] = 'users' or (seg[3] = 'auth' and seg[4] = 'me'))),
+j as (select r.seq, r.k, r.actor_id, a.id as aid, a.role as arole, a.status as astatus,
+        case when r.k = 'me' or r.k = r.actor_id then r.actor_id else r.k end as target
+      from r left join users a on a.id = r.actor_id),
+v as (select j.*, t.id as tid,
+        case when j.aid is null or j.astatus <> 'Active' then 'inactive_actor'
+             when not (j.k = 'me' or j.k = j.actor_id)
+               and j.arole not in ('Admin', 'Asset Manager') then 'forbidden'
+             when t.id is null then 'not_found' else 'ok' end as verdict
+      from j left join users t on t.id = j.target)
+select v.seq, v.verdict,
+  case when v.verdict = 'ok' then t.id end as id,
+  case when v.verdict = 'ok' then t.full_name end as full_name,
+  case when v.verdict = 'ok' then t.email end as email,
+  case when v.verdict = 'ok' then t.role end as role,
+  case when v.verdict = 'ok' then t.status end as status,
+  case when v.verdict = 'ok' then t.department end as department
+from v left join users t on t.id = v.tid
+"""
