@@ -391,3 +391,24 @@ select v.seq, v.verdict,
   case when v.verdict = 'ok' then t.department end as department
 from v left join users t on t.id = v.tid
 """
+
+ACTIVE_SESSIONS_SQL = """
+with c as (select distinct on (seq) * from api_requests),
+s as (select *, split_part(path, '?', 1) as pb from c),
+logins as (
+  select s.seq, s.ts, u.id as uid from s join users u
+    on u.email = case when json_valid(s.body) and json_type(s.body) = 'OBJECT'
+                      then lower(trim(json_extract_string(s.body, '$.email'))) end
+  where s.method = 'POST' and s.pb = '/api/auth/login' and s.auth_ok and u.status = 'Active'),
+outs as (
+  select s.actor_id, max(s.ts) as t from s join users u on u.id = s.actor_id
+  where s.method = 'POST' and s.pb = '/api/auth/logout' and u.status = 'Active'
+    and s.ts <= timestamptz '2025-01-22 00:00:00+00'
+  group by s.actor_id)
+select l.uid as user_id, l.seq as login_seq, l.ts as login_ts,
+  l.ts + interval 7 day as expires_at
+from logins l left join outs o on o.actor_id = l.uid
+where l.ts <= timestamptz '2025-01-22 00:00:00+00'
+  and timestamptz '2025-01-22 00:00:00+00' < l.ts + interval 7 day
+  and (o.t is null or l.ts >= o.t)
+"""
