@@ -412,3 +412,59 @@ where l.ts <= timestamptz '2025-01-22 00:00:00+00'
   and timestamptz '2025-01-22 00:00:00+00' < l.ts + interval 7 day
   and (o.t is null or l.ts >= o.t)
 """
+
+TYPED_ASSET_REQUESTS_SQL = r"""
+with c as (select distinct on (seq) * from api_requests),
+s as (select *, string_split(split_part(path, '?', 1), '/') as seg,
+        (body is null or coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end,
+                                  false)) as ok
+      from c),
+k as (select *, case when method = 'POST' and len(seg) = 3 then 'create'
+                     when method = 'PUT' and len(seg) = 4 then 'patch' end as kind,
+        case when method = 'PUT' and len(seg) = 4 then seg[4] end as target_key
+      from s where seg[3] = 'assets'
+        and ((method = 'POST' and len(seg) = 3) or (method = 'PUT' and len(seg) = 4))),
+r as (select seq, kind, target_key, ok,
+    case when ok and body is not null then json_extract_string(body, '$.assetId') end as r_asset_code,
+    case when ok and body is not null then json_extract_string(body, '$.name') end as r_name,
+    case when ok and body is not null then json_extract_string(body, '$.category') end as r_category,
+    case when ok and body is not null then json_extract_string(body, '$.status') end as r_status,
+    case when ok and body is not null then json_extract_string(body, '$.rigId') end as r_rig_id,
+    case when ok and body is not null then json_extract_string(body, '$.companyId') end as r_company_id,
+    case when ok and body is not null then json_extract_string(body, '$.contractId') end as r_contract_id,
+    case when ok and body is not null then json_extract_string(body, '$.location') end as r_location,
+    case when ok and body is not null then json_extract_string(body, '$.serialNumber') end as r_serial_number,
+    case when ok and body is not null then json_extract_string(body, '$.manufacturer') end as r_manufacturer,
+    case when ok and body is not null then json_extract_string(body, '$.model') end as r_model,
+    case when ok and body is not null then json_extract_string(body, '$.valueUsd') end as r_value_usd,
+    case when ok and body is not null then json_extract_string(body, '$.acquisitionDate') end as r_acquisition_date,
+    case when ok and body is not null then json_extract_string(body, '$.yearManufactured') end as r_year_manufactured,
+    case when ok and body is not null then json_extract_string(body, '$.weightKg') end as r_weight_kg,
+    case when ok and body is not null then json_extract_string(body, '$.dimensions') end as r_dimensions,
+    case when ok and body is not null then json_extract_string(body, '$.notes') end as r_notes
+  from k),
+t as (select *,
+  r_asset_code as asset_code,
+  r_name as name,
+  r_category as category,
+  r_status as status,
+  r_rig_id as rig_id,
+  r_company_id as company_id,
+  r_contract_id as contract_id,
+  r_location as location,
+  r_serial_number as serial_number,
+  r_manufacturer as manufacturer,
+  r_model as model,
+  case when regexp_matches(r_value_usd, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') then try_cast(r_value_usd as decimal(18,2)) end as value_usd,
+  case when regexp_matches(r_acquisition_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') then try_strptime(r_acquisition_date, '%Y-%m-%d')::date end as acquisition_date,
+  case when regexp_matches(r_year_manufactured, '^[+-]?[0-9]+$') then try_cast(r_year_manufactured as integer) end as year_manufactured,
+  case when regexp_matches(r_weight_kg, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') then try_cast(r_weight_kg as decimal(10,2)) end as weight_kg,
+  r_dimensions as dimensions,
+  r_notes as notes
+  from r)
+select seq, kind, target_key, asset_code, name, category, status, rig_id, company_id, contract_id, location, serial_number, manufacturer, model, value_usd, acquisition_date, year_manufactured, weight_kg, dimensions, notes,
+  case when not ok then 'invalid_request'
+       when (r_value_usd is not null and value_usd is null) or (r_acquisition_date is not null and acquisition_date is null) or (r_year_manufactured is not null and year_manufactured is null) or (r_weight_kg is not null and weight_kg is null) then 'invalid_value'
+  end as error
+from t
+"""
