@@ -468,3 +468,111 @@ select seq, kind, target_key, asset_code, name, category, status, rig_id, compan
   end as error
 from t
 """
+
+VALIDATE_REQUESTS_SQL = r"""
+with c as (select distinct on (seq) * from api_requests),
+s as (select *, string_split(split_part(path, '?', 1), '/') as seg from c
+      where body is null or coalesce(case when json_valid(body)
+                                          then json_type(body) = 'OBJECT' end, false)),
+k as (select *, case
+        when method = 'POST' and len(seg) = 3
+          and seg[3] in ('assets','companies','contracts','maintenance','bom','transfers','users')
+          then seg[3]
+        when method = 'POST' and seg[3] = 'auth' and seg[4] = 'register' and len(seg) = 4
+          then 'register'
+        when method = 'POST' and seg[3] = 'transfers' and len(seg) = 5
+          and seg[5] in ('approve-ops', 'approve-mgr') then 'decision' end as kind
+      from s),
+v as (select seq, kind,
+    json_extract_string(body, '$.action') as v_action,
+    json_extract_string(body, '$.assetId') as v_assetId,
+    json_extract_string(body, '$.bomId') as v_bomId,
+    json_extract_string(body, '$.category') as v_category,
+    json_extract_string(body, '$.comment') as v_comment,
+    json_extract_string(body, '$.companyCode') as v_companyCode,
+    json_extract_string(body, '$.contractNo') as v_contractNo,
+    json_extract_string(body, '$.destination') as v_destination,
+    json_extract_string(body, '$.email') as v_email,
+    json_extract_string(body, '$.endDate') as v_endDate,
+    json_extract_string(body, '$.frequencyDays') as v_frequencyDays,
+    json_extract_string(body, '$.fullName') as v_fullName,
+    json_extract_string(body, '$.itemType') as v_itemType,
+    json_extract_string(body, '$.name') as v_name,
+    json_extract_string(body, '$.nextDueDate') as v_nextDueDate,
+    json_extract_string(body, '$.pmId') as v_pmId,
+    json_extract_string(body, '$.priority') as v_priority,
+    json_extract_string(body, '$.quantity') as v_quantity,
+    json_extract_string(body, '$.reason') as v_reason,
+    json_extract_string(body, '$.role') as v_role,
+    json_extract_string(body, '$.startDate') as v_startDate,
+    json_extract_string(body, '$.taskName') as v_taskName,
+    json_extract_string(body, '$.taskType') as v_taskType,
+    json_extract_string(body, '$.transferId') as v_transferId,
+    json_extract_string(body, '$.type') as v_type
+  from k where kind is not null)
+select seq, 'assetId' as field, 'notEmpty' as rule from v where kind = 'assets' and (trim(v_assetId) = '' or v_assetId is null)
+union all
+select seq, 'name' as field, 'notEmpty' as rule from v where kind = 'assets' and (trim(v_name) = '' or v_name is null)
+union all
+select seq, 'category' as field, 'isIn' as rule from v where kind = 'assets' and (v_category is null or v_category not in ('Drilling Equipment', 'Power Generation', 'Transportation', 'Safety Equipment', 'Communication', 'Other'))
+union all
+select seq, 'companyCode' as field, 'notEmpty' as rule from v where kind = 'companies' and (trim(v_companyCode) = '' or v_companyCode is null)
+union all
+select seq, 'name' as field, 'notEmpty' as rule from v where kind = 'companies' and (trim(v_name) = '' or v_name is null)
+union all
+select seq, 'type' as field, 'isIn' as rule from v where kind = 'companies' and (v_type is null or v_type not in ('Drilling Contractor', 'Operator', 'Service Company', 'Other'))
+union all
+select seq, 'contractNo' as field, 'notEmpty' as rule from v where kind = 'contracts' and (trim(v_contractNo) = '' or v_contractNo is null)
+union all
+select seq, 'startDate' as field, 'isDate' as rule from v where kind = 'contracts' and (v_startDate is null or not regexp_matches(v_startDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') or try_strptime(v_startDate, '%Y-%m-%d') is null)
+union all
+select seq, 'endDate' as field, 'isDate' as rule from v where kind = 'contracts' and (v_endDate is null or not regexp_matches(v_endDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') or try_strptime(v_endDate, '%Y-%m-%d') is null)
+union all
+select seq, 'pmId' as field, 'notEmpty' as rule from v where kind = 'maintenance' and (trim(v_pmId) = '' or v_pmId is null)
+union all
+select seq, 'assetId' as field, 'notEmpty' as rule from v where kind = 'maintenance' and (v_assetId = '' or v_assetId is null)
+union all
+select seq, 'taskName' as field, 'notEmpty' as rule from v where kind = 'maintenance' and (trim(v_taskName) = '' or v_taskName is null)
+union all
+select seq, 'taskType' as field, 'notEmpty' as rule from v where kind = 'maintenance' and (v_taskType = '' or v_taskType is null)
+union all
+select seq, 'nextDueDate' as field, 'isDate' as rule from v where kind = 'maintenance' and (v_nextDueDate is null or not regexp_matches(v_nextDueDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') or try_strptime(v_nextDueDate, '%Y-%m-%d') is null)
+union all
+select seq, 'frequencyDays' as field, 'isInt' as rule from v where kind = 'maintenance' and (v_frequencyDays is null or not regexp_matches(v_frequencyDays, '^[+-]?[0-9]+$') or try_cast(v_frequencyDays as bigint) is null or try_cast(v_frequencyDays as bigint) < 1)
+union all
+select seq, 'bomId' as field, 'notEmpty' as rule from v where kind = 'bom' and (trim(v_bomId) = '' or v_bomId is null)
+union all
+select seq, 'assetId' as field, 'notEmpty' as rule from v where kind = 'bom' and (v_assetId = '' or v_assetId is null)
+union all
+select seq, 'name' as field, 'notEmpty' as rule from v where kind = 'bom' and (trim(v_name) = '' or v_name is null)
+union all
+select seq, 'itemType' as field, 'isIn' as rule from v where kind = 'bom' and (v_itemType is null or v_itemType not in ('Serialized', 'Bulk'))
+union all
+select seq, 'quantity' as field, 'isFloat' as rule from v where kind = 'bom' and (v_quantity is null or not regexp_matches(v_quantity, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') or try_cast(v_quantity as double) < 0)
+union all
+select seq, 'transferId' as field, 'notEmpty' as rule from v where kind = 'transfers' and (trim(v_transferId) = '' or v_transferId is null)
+union all
+select seq, 'assetId' as field, 'notEmpty' as rule from v where kind = 'transfers' and (v_assetId = '' or v_assetId is null)
+union all
+select seq, 'destination' as field, 'notEmpty' as rule from v where kind = 'transfers' and (trim(v_destination) = '' or v_destination is null)
+union all
+select seq, 'reason' as field, 'notEmpty' as rule from v where kind = 'transfers' and (trim(v_reason) = '' or v_reason is null)
+union all
+select seq, 'priority' as field, 'isIn' as rule from v where kind = 'transfers' and (v_priority is null or v_priority not in ('Critical', 'High', 'Normal', 'Low'))
+union all
+select seq, 'fullName' as field, 'notEmpty' as rule from v where kind = 'users' and (trim(v_fullName) = '' or v_fullName is null)
+union all
+select seq, 'email' as field, 'isEmail' as rule from v where kind = 'users' and (v_email is null or not regexp_matches(trim(v_email), '^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$'))
+union all
+select seq, 'role' as field, 'isIn' as rule from v where kind = 'users' and (v_role is null or v_role not in ('Admin', 'Asset Manager', 'Operations Manager', 'Editor', 'Viewer'))
+union all
+select seq, 'fullName' as field, 'notEmpty' as rule from v where kind = 'register' and (trim(v_fullName) = '' or v_fullName is null)
+union all
+select seq, 'email' as field, 'isEmail' as rule from v where kind = 'register' and (v_email is null or not regexp_matches(trim(v_email), '^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$'))
+union all
+select seq, 'role' as field, 'isIn' as rule from v where kind = 'register' and (v_role is not null and v_role not in ('Admin', 'Asset Manager', 'Operations Manager', 'Editor', 'Viewer'))
+union all
+select seq, 'action' as field, 'isIn' as rule from v where kind = 'decision' and (v_action is null or v_action not in ('approve', 'reject', 'hold'))
+union all
+select seq, 'comment' as field, 'notEmpty' as rule from v where kind = 'decision' and (trim(v_comment) = '' or v_comment is null)
+"""

@@ -74,6 +74,8 @@ def test_request_jobs_match_reference_sql(spark, data_dir, duck):
     assert_matches(requests.active_sessions(spark, data_dir), duck, access.ACTIVE_SESSIONS_SQL)
     assert_matches(requests.typed_asset_requests(spark, data_dir), duck,
                    access.TYPED_ASSET_REQUESTS_SQL)
+    assert_matches(requests.validate_requests(spark, data_dir), duck,
+                   access.VALIDATE_REQUESTS_SQL)
 
 
 def test_quality_checks_match_reference_sql(spark, data_dir, duck):
