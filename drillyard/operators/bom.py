@@ -247,3 +247,19 @@ select asset_id, id, bom_id, name, parent_name, depth::integer as depth, path,
   row_number() over (partition by asset_id order by keys)::bigint as pre_order
 from t
 """
+
+BOM_ITEM_DETAILS_SQL = """
+with c as (select distinct on (seq) * from api_requests),
+s as (select method, string_split(split_part(path, '?', 1), '/') as seg from c),
+k as (select distinct seg[4] as request_key from s
+      where method = 'GET' and seg[3] = 'bom' and len(seg) = 4
+        and seg[4] not in ('read-all','login','logout','register','refresh','summary',
+                           'by-rig','alerts','expiring','me'))
+select k.request_key, b.id is not null as found, b.id, b.bom_id, b.name,
+  a.asset_id as asset_code, r.name as rig_name, p.name as parent_name,
+  (b.quantity::decimal(38,5) * b.unit_cost_usd::decimal(38,5))::decimal(31,5) as total_cost
+from k left join bom_items b on b.id = k.request_key or b.bom_id = k.request_key
+left join assets a on a.id = b.asset_id
+left join rigs r on r.id = a.rig_id
+left join bom_items p on p.id = b.parent_id
+"""

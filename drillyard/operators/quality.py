@@ -359,3 +359,281 @@ union all
 select 'notifications' as table_name, 'id' as column_name, id::varchar as value, count(*)::bigint as holders
 from (select distinct * from notifications) where id is not null group by id having count(*) > 1
 """
+
+CHECK_CONSTRAINTS_SQL = """
+select distinct * from (
+select 'companies', id, 'not_null', 'company_code' from companies where company_code is null
+union all
+select 'companies', id, 'not_null', 'created_at' from companies where created_at is null
+union all
+select 'companies', id, 'not_null', 'id' from companies where id is null
+union all
+select 'companies', id, 'not_null', 'name' from companies where name is null
+union all
+select 'companies', id, 'not_null', 'status' from companies where status is null
+union all
+select 'companies', id, 'not_null', 'type' from companies where type is null
+union all
+select 'companies', id, 'not_null', 'updated_at' from companies where updated_at is null
+union all
+select 'users', id, 'not_null', 'alert_assets' from users where alert_assets is null
+union all
+select 'users', id, 'not_null', 'alert_certs' from users where alert_certs is null
+union all
+select 'users', id, 'not_null', 'alert_contracts' from users where alert_contracts is null
+union all
+select 'users', id, 'not_null', 'alert_maint' from users where alert_maint is null
+union all
+select 'users', id, 'not_null', 'avatar_color' from users where avatar_color is null
+union all
+select 'users', id, 'not_null', 'created_at' from users where created_at is null
+union all
+select 'users', id, 'not_null', 'email' from users where email is null
+union all
+select 'users', id, 'not_null', 'full_name' from users where full_name is null
+union all
+select 'users', id, 'not_null', 'id' from users where id is null
+union all
+select 'users', id, 'not_null', 'role' from users where role is null
+union all
+select 'users', id, 'not_null', 'status' from users where status is null
+union all
+select 'users', id, 'not_null', 'updated_at' from users where updated_at is null
+union all
+select 'rigs', id, 'not_null', 'created_at' from rigs where created_at is null
+union all
+select 'rigs', id, 'not_null', 'id' from rigs where id is null
+union all
+select 'rigs', id, 'not_null', 'name' from rigs where name is null
+union all
+select 'rigs', id, 'not_null', 'rig_id' from rigs where rig_id is null
+union all
+select 'rigs', id, 'not_null', 'status' from rigs where status is null
+union all
+select 'rigs', id, 'not_null', 'type' from rigs where type is null
+union all
+select 'rigs', id, 'not_null', 'updated_at' from rigs where updated_at is null
+union all
+select 'contracts', id, 'not_null', 'contract_no' from contracts where contract_no is null
+union all
+select 'contracts', id, 'not_null', 'created_at' from contracts where created_at is null
+union all
+select 'contracts', id, 'not_null', 'currency' from contracts where currency is null
+union all
+select 'contracts', id, 'not_null', 'end_date' from contracts where end_date is null
+union all
+select 'contracts', id, 'not_null', 'id' from contracts where id is null
+union all
+select 'contracts', id, 'not_null', 'start_date' from contracts where start_date is null
+union all
+select 'contracts', id, 'not_null', 'status' from contracts where status is null
+union all
+select 'contracts', id, 'not_null', 'updated_at' from contracts where updated_at is null
+union all
+select 'contracts', id, 'not_null', 'value_usd' from contracts where value_usd is null
+union all
+select 'assets', id, 'not_null', 'asset_id' from assets where asset_id is null
+union all
+select 'assets', id, 'not_null', 'category' from assets where category is null
+union all
+select 'assets', id, 'not_null', 'created_at' from assets where created_at is null
+union all
+select 'assets', id, 'not_null', 'id' from assets where id is null
+union all
+select 'assets', id, 'not_null', 'name' from assets where name is null
+union all
+select 'assets', id, 'not_null', 'status' from assets where status is null
+union all
+select 'assets', id, 'not_null', 'updated_at' from assets where updated_at is null
+union all
+select 'assets', id, 'not_null', 'value_usd' from assets where value_usd is null
+union all
+select 'asset_history', id, 'not_null', 'action' from asset_history where action is null
+union all
+select 'asset_history', id, 'not_null', 'asset_id' from asset_history where asset_id is null
+union all
+select 'asset_history', id, 'not_null', 'created_at' from asset_history where created_at is null
+union all
+select 'asset_history', id, 'not_null', 'id' from asset_history where id is null
+union all
+select 'bom_items', id, 'not_null', 'asset_id' from bom_items where asset_id is null
+union all
+select 'bom_items', id, 'not_null', 'bom_id' from bom_items where bom_id is null
+union all
+select 'bom_items', id, 'not_null', 'created_at' from bom_items where created_at is null
+union all
+select 'bom_items', id, 'not_null', 'id' from bom_items where id is null
+union all
+select 'bom_items', id, 'not_null', 'item_type' from bom_items where item_type is null
+union all
+select 'bom_items', id, 'not_null', 'lead_time_days' from bom_items where lead_time_days is null
+union all
+select 'bom_items', id, 'not_null', 'name' from bom_items where name is null
+union all
+select 'bom_items', id, 'not_null', 'quantity' from bom_items where quantity is null
+union all
+select 'bom_items', id, 'not_null', 'status' from bom_items where status is null
+union all
+select 'bom_items', id, 'not_null', 'unit_cost_usd' from bom_items where unit_cost_usd is null
+union all
+select 'bom_items', id, 'not_null', 'uom' from bom_items where uom is null
+union all
+select 'bom_items', id, 'not_null', 'updated_at' from bom_items where updated_at is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'alert_days' from maintenance_schedules where alert_days is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'asset_id' from maintenance_schedules where asset_id is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'created_at' from maintenance_schedules where created_at is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'frequency_days' from maintenance_schedules where frequency_days is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'id' from maintenance_schedules where id is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'next_due_date' from maintenance_schedules where next_due_date is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'pm_id' from maintenance_schedules where pm_id is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'priority' from maintenance_schedules where priority is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'status' from maintenance_schedules where status is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'task_name' from maintenance_schedules where task_name is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'task_type' from maintenance_schedules where task_type is null
+union all
+select 'maintenance_schedules', id, 'not_null', 'updated_at' from maintenance_schedules where updated_at is null
+union all
+select 'maintenance_logs', id, 'not_null', 'completed_by' from maintenance_logs where completed_by is null
+union all
+select 'maintenance_logs', id, 'not_null', 'completion_date' from maintenance_logs where completion_date is null
+union all
+select 'maintenance_logs', id, 'not_null', 'created_at' from maintenance_logs where created_at is null
+union all
+select 'maintenance_logs', id, 'not_null', 'id' from maintenance_logs where id is null
+union all
+select 'maintenance_logs', id, 'not_null', 'schedule_id' from maintenance_logs where schedule_id is null
+union all
+select 'transfers', id, 'not_null', 'asset_id' from transfers where asset_id is null
+union all
+select 'transfers', id, 'not_null', 'created_at' from transfers where created_at is null
+union all
+select 'transfers', id, 'not_null', 'current_location' from transfers where current_location is null
+union all
+select 'transfers', id, 'not_null', 'destination' from transfers where destination is null
+union all
+select 'transfers', id, 'not_null', 'id' from transfers where id is null
+union all
+select 'transfers', id, 'not_null', 'priority' from transfers where priority is null
+union all
+select 'transfers', id, 'not_null', 'reason' from transfers where reason is null
+union all
+select 'transfers', id, 'not_null', 'request_date' from transfers where request_date is null
+union all
+select 'transfers', id, 'not_null', 'status' from transfers where status is null
+union all
+select 'transfers', id, 'not_null', 'transfer_id' from transfers where transfer_id is null
+union all
+select 'transfers', id, 'not_null', 'transfer_type' from transfers where transfer_type is null
+union all
+select 'transfers', id, 'not_null', 'updated_at' from transfers where updated_at is null
+union all
+select 'notifications', id, 'not_null', 'created_at' from notifications where created_at is null
+union all
+select 'notifications', id, 'not_null', 'icon' from notifications where icon is null
+union all
+select 'notifications', id, 'not_null', 'id' from notifications where id is null
+union all
+select 'notifications', id, 'not_null', 'is_read' from notifications where is_read is null
+union all
+select 'notifications', id, 'not_null', 'title' from notifications where title is null
+union all
+select 'notifications', id, 'not_null', 'type' from notifications where type is null
+union all
+select 'companies', id, 'enum', 'type' from companies where type not in ('Drilling Contractor', 'Operator', 'Service Company', 'Other')
+union all
+select 'companies', id, 'enum', 'status' from companies where status not in ('Active', 'Inactive')
+union all
+select 'users', id, 'enum', 'role' from users where role not in ('Admin', 'Asset Manager', 'Operations Manager', 'Editor', 'Viewer')
+union all
+select 'users', id, 'enum', 'status' from users where status not in ('Active', 'Inactive', 'Suspended')
+union all
+select 'rigs', id, 'enum', 'type' from rigs where type not in ('AC Drive', 'Mechanical', 'Electric', 'SCR', 'Other')
+union all
+select 'rigs', id, 'enum', 'status' from rigs where status not in ('Active', 'Maintenance', 'Standby', 'Retired')
+union all
+select 'contracts', id, 'enum', 'status' from contracts where status not in ('Active', 'Pending', 'Expired', 'Terminated')
+union all
+select 'assets', id, 'enum', 'category' from assets where category not in ('Drilling Equipment', 'Power Generation', 'Transportation', 'Safety Equipment', 'Communication', 'Other')
+union all
+select 'assets', id, 'enum', 'status' from assets where status not in ('Active', 'Maintenance', 'Contracted', 'Inactive', 'Standby', 'Retired')
+union all
+select 'asset_history', id, 'enum', 'action' from asset_history where action not in ('Created', 'Updated', 'Transfer Completed')
+union all
+select 'bom_items', id, 'enum', 'item_type' from bom_items where item_type not in ('Serialized', 'Bulk')
+union all
+select 'bom_items', id, 'enum', 'uom' from bom_items where uom not in ('EA', 'SET', 'KG', 'L', 'M', 'FT', 'BOX', 'PCS', 'KIT')
+union all
+select 'bom_items', id, 'enum', 'status' from bom_items where status not in ('Active', 'Inactive', 'Obsolete', 'On Order')
+union all
+select 'maintenance_schedules', id, 'enum', 'task_type' from maintenance_schedules where task_type not in ('Oil Change', 'Inspection', 'Calibration', 'Overhaul', 'Filter Replacement', 'Lubrication', 'Pressure Test', 'Electrical Check', 'Safety Check', 'General Service')
+union all
+select 'maintenance_schedules', id, 'enum', 'priority' from maintenance_schedules where priority not in ('Critical', 'High', 'Normal', 'Low')
+union all
+select 'maintenance_schedules', id, 'enum', 'status' from maintenance_schedules where status not in ('Scheduled', 'In Progress', 'Completed', 'Cancelled')
+union all
+select 'transfers', id, 'enum', 'priority' from transfers where priority not in ('Critical', 'High', 'Normal', 'Low')
+union all
+select 'transfers', id, 'enum', 'transfer_type' from transfers where transfer_type not in ('Field to Field', 'Field to Warehouse', 'Warehouse to Field', 'Rig to Rig', 'For Maintenance', 'For Inspection', 'Return to Owner')
+union all
+select 'transfers', id, 'enum', 'status' from transfers where status not in ('Pending', 'Ops Approved', 'Completed', 'Rejected', 'On Hold')
+union all
+select 'transfers', id, 'enum', 'ops_action' from transfers where ops_action not in ('approve', 'reject', 'hold')
+union all
+select 'transfers', id, 'enum', 'mgr_action' from transfers where mgr_action not in ('approve', 'reject', 'hold')
+union all
+select 'notifications', id, 'enum', 'type' from notifications where type not in ('info', 'success', 'warning', 'error')
+union all
+select 'notifications', id, 'enum', 'entity_type' from notifications where entity_type not in ('asset', 'maintenance', 'transfer', 'contract', 'certificate', 'work_order')
+union all
+select 'contracts', id, 'range', 'value_usd' from contracts where value_usd < 0
+union all
+select 'assets', id, 'range', 'value_usd' from assets where value_usd < 0
+union all
+select 'assets', id, 'range', 'weight_kg' from assets where weight_kg < 0
+union all
+select 'assets', id, 'range', 'year_manufactured' from assets where (year_manufactured < 1950 or year_manufactured > 2100)
+union all
+select 'rigs', id, 'range', 'depth_capacity_ft' from rigs where depth_capacity_ft <= 0
+union all
+select 'rigs', id, 'range', 'horsepower' from rigs where horsepower <= 0
+union all
+select 'rigs', id, 'range', 'mast_height_ft' from rigs where mast_height_ft <= 0
+union all
+select 'rigs', id, 'range', 'max_hook_load_ton' from rigs where max_hook_load_ton <= 0
+union all
+select 'bom_items', id, 'range', 'quantity' from bom_items where quantity < 0
+union all
+select 'bom_items', id, 'range', 'unit_cost_usd' from bom_items where unit_cost_usd < 0
+union all
+select 'bom_items', id, 'range', 'lead_time_days' from bom_items where lead_time_days < 0
+union all
+select 'maintenance_schedules', id, 'range', 'frequency_days' from maintenance_schedules where frequency_days < 1
+union all
+select 'maintenance_schedules', id, 'range', 'alert_days' from maintenance_schedules where alert_days < 0
+union all
+select 'maintenance_schedules', id, 'range', 'estimated_hours' from maintenance_schedules where estimated_hours < 0
+union all
+select 'maintenance_schedules', id, 'range', 'estimated_cost' from maintenance_schedules where estimated_cost < 0
+union all
+select 'maintenance_logs', id, 'range', 'actual_hours' from maintenance_logs where actual_hours < 0
+union all
+select 'maintenance_logs', id, 'range', 'actual_cost' from maintenance_logs where actual_cost < 0
+union all
+select 'contracts', id, 'order', 'end_date' from contracts where end_date < start_date
+union all
+select 'maintenance_schedules', id, 'order', 'next_due_date' from maintenance_schedules where next_due_date < last_done_date
+union all
+select 'transfers', id, 'order', 'required_date' from transfers where required_date < request_date
+) as v(table_name, id, rule, column_name)
+"""

@@ -84,11 +84,14 @@ def test_quality_checks_match_reference_sql(spark, data_dir, duck):
     assert_matches(quality_jobs.check_references(spark, data_dir), duck,
                    quality.CHECK_REFERENCES_SQL)
     assert_matches(quality_jobs.check_unique(spark, data_dir), duck, quality.CHECK_UNIQUE_SQL)
+    assert_matches(quality_jobs.check_constraints(spark, data_dir), duck,
+                   quality.CHECK_CONSTRAINTS_SQL)
 
 
 @pytest.mark.parametrize("name", ["asset_details", "contract_details", "rig_details",
-                                  "company_details"])
+                                  "company_details", "transfer_details", "bom_item_details"])
 def test_detail_reads_match_reference_sql(spark, data_dir, duck, name):
     from drillyard.operators import details
+    module = bom if name == "bom_item_details" else details
     assert_matches(getattr(requests, name)(spark, data_dir), duck,
-                   getattr(details, name.upper() + "_SQL"))
+                   getattr(module, name.upper() + "_SQL"))
