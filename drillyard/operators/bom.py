@@ -185,7 +185,9 @@ def list_bom(items: DataFrame, assets: DataFrame, rigs: DataFrame, asset: str =
 def bom_item_details(keys: DataFrame, items: DataFrame, assets: DataFrame,
                      rigs: DataFrame) -> DataFrame:
     hit = resolve_keys(keys, items, ["id", "bom_id"])
-    rows = bom_rows(hit.where("found").drop("request_key", "found"), assets, rigs)
+    # an item asked for by id and by code is looked up once
+    rows = bom_rows(hit.where("found").drop("request_key", "found").dropDuplicates(["id"]),
+                    assets, rigs)
     # parent names come from all items, not only the requested ones
     rows = lookup(rows.drop("parent_name"), "parent_id", items.select("id", "name"),
                   parent_name="name")
