@@ -11,17 +11,17 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, Decimal):
         return v.normalize()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
 def rows_of_df(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in tuple(r)) for r in df.collect()), key=repr)
 
 
 def rows_of_sql(con, sql):

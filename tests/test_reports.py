@@ -89,7 +89,8 @@ def test_quality_checks_match_reference_sql(spark, data_dir, duck):
 
 
 @pytest.mark.parametrize("name", ["asset_details", "contract_details", "rig_details",
-                                  "company_details", "transfer_details", "bom_item_details"])
+                                  "company_details", "transfer_details", "bom_item_details",
+                                  "maintenance_details"])
 def test_detail_reads_match_reference_sql(spark, data_dir, duck, name):
     from drillyard.operators import details
     module = bom if name == "bom_item_details" else details
