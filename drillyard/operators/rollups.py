@@ -400,3 +400,9 @@ left join assets a on a.rig_id = r.id
 left join o on o.asset_id = a.id
 group by r.id, r.rig_id, r.rig_number, r.name
 """
+
+# What reading the exported JSON lines back must give: rig health without position.
+EXPORT_RESULTS_JSON_SQL = f"""
+select rig_id, rig_number, rig_name, rig_status, asset_count, overdue_pm, due_soon_pm
+from ({RIG_HEALTH_SQL})
+"""

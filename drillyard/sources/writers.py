@@ -49,3 +49,12 @@ def export_json_lines(df: DataFrame, path: str) -> str:
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(path)
+
+
+# Reference SQL for DuckDB over the tables registered under their names: what
+# reading the monthly archive back must give.
+ASSET_HISTORY_ARCHIVE_SQL = """
+select distinct id, asset_id, action, changed_by, old_values, new_values, notes, created_at,
+  date_trunc('month', timezone('UTC', created_at))::date as month
+from asset_history
+"""

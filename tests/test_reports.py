@@ -96,3 +96,12 @@ def test_detail_reads_match_reference_sql(spark, data_dir, duck, name):
     module = bom if name == "bom_item_details" else details
     assert_matches(getattr(requests, name)(spark, data_dir), duck,
                    getattr(module, name.upper() + "_SQL"))
+
+
+def test_written_outputs_read_back_as_reference_sql(spark, data_dir, duck):
+    from drillyard.plans import quality_jobs
+    from drillyard.sources import writers
+    assert_matches(quality_jobs.asset_history_archive(spark, data_dir), duck,
+                   writers.ASSET_HISTORY_ARCHIVE_SQL)
+    assert_matches(quality_jobs.export_results_json(spark, data_dir), duck,
+                   rollups.EXPORT_RESULTS_JSON_SQL)
