@@ -637,3 +637,99 @@ union all
 select 'transfers', id, 'order', 'required_date' from transfers where required_date < request_date
 ) as v(table_name, id, rule, column_name)
 """
+
+# Quarantine of the snapshot load: every finding of the three checks.
+LOAD_FLEET_SNAPSHOT_SQL = f"""
+select distinct * from (
+select table_name, id, 'invalid_value' from ({CHECK_CONSTRAINTS_SQL})
+union all
+select table_name, id, 'missing_reference' from ({CHECK_REFERENCES_SQL})
+union all
+select 'companies', id::varchar, 'duplicate' from (select distinct * from companies) x
+where id in (select id from (select distinct * from companies) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'companies', id::varchar, 'duplicate' from (select distinct * from companies) x
+where company_code in (select company_code from (select distinct * from companies) y where company_code is not null
+             group by company_code having count(*) > 1)
+union all
+select 'users', id::varchar, 'duplicate' from (select distinct * from users) x
+where id in (select id from (select distinct * from users) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'users', id::varchar, 'duplicate' from (select distinct * from users) x
+where email in (select email from (select distinct * from users) y where email is not null
+             group by email having count(*) > 1)
+union all
+select 'rigs', id::varchar, 'duplicate' from (select distinct * from rigs) x
+where id in (select id from (select distinct * from rigs) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'rigs', id::varchar, 'duplicate' from (select distinct * from rigs) x
+where rig_id in (select rig_id from (select distinct * from rigs) y where rig_id is not null
+             group by rig_id having count(*) > 1)
+union all
+select 'rigs', id::varchar, 'duplicate' from (select distinct * from rigs) x
+where rig_number in (select rig_number from (select distinct * from rigs) y where rig_number is not null
+             group by rig_number having count(*) > 1)
+union all
+select 'rigs', id::varchar, 'duplicate' from (select distinct * from rigs) x
+where name in (select name from (select distinct * from rigs) y where name is not null
+             group by name having count(*) > 1)
+union all
+select 'contracts', id::varchar, 'duplicate' from (select distinct * from contracts) x
+where id in (select id from (select distinct * from contracts) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'contracts', id::varchar, 'duplicate' from (select distinct * from contracts) x
+where contract_no in (select contract_no from (select distinct * from contracts) y where contract_no is not null
+             group by contract_no having count(*) > 1)
+union all
+select 'assets', id::varchar, 'duplicate' from (select distinct * from assets) x
+where id in (select id from (select distinct * from assets) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'assets', id::varchar, 'duplicate' from (select distinct * from assets) x
+where asset_id in (select asset_id from (select distinct * from assets) y where asset_id is not null
+             group by asset_id having count(*) > 1)
+union all
+select 'asset_history', id::varchar, 'duplicate' from (select distinct * from asset_history) x
+where id in (select id from (select distinct * from asset_history) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'bom_items', id::varchar, 'duplicate' from (select distinct * from bom_items) x
+where id in (select id from (select distinct * from bom_items) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'bom_items', id::varchar, 'duplicate' from (select distinct * from bom_items) x
+where bom_id in (select bom_id from (select distinct * from bom_items) y where bom_id is not null
+             group by bom_id having count(*) > 1)
+union all
+select 'maintenance_schedules', id::varchar, 'duplicate' from (select distinct * from maintenance_schedules) x
+where id in (select id from (select distinct * from maintenance_schedules) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'maintenance_schedules', id::varchar, 'duplicate' from (select distinct * from maintenance_schedules) x
+where pm_id in (select pm_id from (select distinct * from maintenance_schedules) y where pm_id is not null
+             group by pm_id having count(*) > 1)
+union all
+select 'maintenance_logs', id::varchar, 'duplicate' from (select distinct * from maintenance_logs) x
+where id in (select id from (select distinct * from maintenance_logs) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'transfers', id::varchar, 'duplicate' from (select distinct * from transfers) x
+where id in (select id from (select distinct * from transfers) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'transfers', id::varchar, 'duplicate' from (select distinct * from transfers) x
+where transfer_id in (select transfer_id from (select distinct * from transfers) y where transfer_id is not null
+             group by transfer_id having count(*) > 1)
+union all
+select 'notifications', id::varchar, 'duplicate' from (select distinct * from notifications) x
+where id in (select id from (select distinct * from notifications) y where id is not null
+             group by id having count(*) > 1)
+union all
+select 'api_requests', seq::varchar, 'invalid_value' from api_requests
+where seq is null or ts is null or path is null
+) as q(table_name, row_key, reason)
+"""
