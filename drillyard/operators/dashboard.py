@@ -49,3 +49,45 @@ def dashboard_snapshot(assets: DataFrame, rigs: DataFrame, companies: DataFrame,
         .alias("expiring"),
         F.lit(generated_at).cast("timestamp").alias("generated_at"),
     )
+
+
+# Reference SQL for DuckDB over the tables registered under their names, for the
+# first Admin by id, as of 2025-01-15, generated at that day's midnight UTC.
+DASHBOARD_SNAPSHOT_SQL = """
+with me as (select min(id) as id from users where role = 'Admin'),
+rh as ({rig_health}),
+up as ({upcoming}),
+wl as ({watchlist})
+select
+  (select struct_pack(total := total, active := active, maintenance := maintenance,
+     contracted := contracted, inactive := inactive, standby := standby,
+     total_value := total_value, rigs_with_assets := rigs_with_assets)
+   from ({asset_summary})) as assets,
+  (select struct_pack(total := total, active := active, maintenance := maintenance,
+     standby := standby) from ({rig_kpis})) as rigs,
+  (select struct_pack(total := total, active := active, pending := pending,
+     expired := expired, active_value := active_value, expiring_soon := expiring_soon)
+   from ({contract_kpis})) as contracts,
+  (select struct_pack(total := total, overdue := overdue, due_soon := due_soon,
+     completed := completed) from ({maintenance_kpis})) as maintenance,
+  (select struct_pack(total := total, pending := pending, ops_approved := ops_approved,
+     completed := completed, rejected := rejected) from ({transfer_kpis})) as transfers,
+  ((select count(*) from notifications n, me where not n.is_read and n.user_id = me.id)
+   + (select count(*) from notifications n where not n.is_read and n.user_id is null))::bigint
+    as unread,
+  (select list(struct_pack(rig_id := rig_id, rig_number := rig_number, rig_name := rig_name,
+     rig_status := rig_status, asset_count := asset_count, overdue_pm := overdue_pm,
+     due_soon_pm := due_soon_pm) order by position) from rh) as rig_health,
+  (select list(struct_pack(pm_id := pm_id, task_name := task_name, priority := priority,
+     next_due_date := next_due_date, days_until_due := days_until_due,
+     asset_name := asset_name, asset_code := asset_code, rig_name := rig_name,
+     alert_type := alert_type) order by rank) from up) as upcoming,
+  (select list(struct_pack(contract_no := contract_no, end_date := end_date,
+     days_until_expiry := days_until_expiry, company_name := company_name,
+     rig_name := rig_name) order by position) from wl) as expiring,
+  timestamptz '2025-01-15 00:00:00+00' as generated_at
+""".format(rig_health=rollups.RIG_HEALTH_SQL, upcoming=listings.UPCOMING_MAINTENANCE_SQL,
+           watchlist=listings.CONTRACT_WATCHLIST_SQL, asset_summary=rollups.ASSET_SUMMARY_SQL,
+           rig_kpis=rollups.RIG_KPIS_SQL, contract_kpis=rollups.CONTRACT_KPIS_SQL,
+           maintenance_kpis=rollups.MAINTENANCE_KPIS_SQL,
+           transfer_kpis=rollups.TRANSFER_KPIS_SQL)

@@ -1,6 +1,6 @@
 import pytest
 
-from drillyard.operators import bom, events, history, listings, rollups, views
+from drillyard.operators import bom, dashboard, events, history, listings, rollups, views
 from drillyard.plans import reports, requests
 from tests.oracle import assert_matches
 
@@ -38,6 +38,7 @@ CASES = [
     ("list_bom", bom.LIST_BOM_SQL),
     ("maintenance_cost_by_rig", rollups.MAINTENANCE_COST_BY_RIG_SQL),
     ("overdue_aging", rollups.OVERDUE_AGING_SQL),
+    ("dashboard_snapshot", dashboard.DASHBOARD_SNAPSHOT_SQL),
 ]
 
 
