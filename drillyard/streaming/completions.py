@@ -78,3 +78,7 @@ def current_updates(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_schedules(schedules: DataFrame, updates: DataFrame, path: str) -> str:
     """The schedules table with the streamed completions applied."""
     return write_table(maintenance.apply_schedule_updates(schedules, updates), path)
+
+
+# The final schedules equal the batch job's over all calls.
+MAINTENANCE_COMPLETION_STREAM_SQL = maintenance.COMPLETE_MAINTENANCE_SQL

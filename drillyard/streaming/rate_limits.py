@@ -63,3 +63,20 @@ def final_breaches(spark: SparkSession, landing_dir: str, out_dir: str,
     landed = on_time(api_log.distinct_calls(read_landed(spark, landing_dir)), lateness_minutes)
     open_windows = rate_limit_breaches(landed, limits).join(emitted.select(*KEY), KEY, "left_anti")
     return emitted.unionByName(open_windows)
+
+
+# Reference SQL for DuckDB over the tables registered under their names: the
+# breaches of the calls that were not late.
+RATE_LIMIT_STREAM_SQL = """
+with c as (select distinct on (seq) * from api_requests
+           where received_at <= time_bucket(interval 15 minute, ts) + interval 45 minute),
+t as (
+  select client, time_bucket(interval 15 minute, ts) as window_start, 'api' as limit_name
+  from c where path like '/api/%'
+  union all
+  select client, time_bucket(interval 15 minute, ts), 'auth'
+  from c where split_part(path, '?', 1) in ('/api/auth/login', '/api/auth/register'))
+select client, window_start, limit_name, count(*)::bigint as calls
+from t group by all
+having count(*) > case when limit_name = 'api' then 200 else 20 end
+"""
