@@ -265,3 +265,19 @@ left join assets a on a.id = b.asset_id
 left join rigs r on r.id = a.rig_id
 left join bom_items p on p.id = b.parent_id
 """
+
+BOM_INTEGRITY_SQL = f"""
+with recursive tree as (select id from ({BOM_TREE_SQL})),
+d as (select b.* from bom_items b where b.id not in (select id from tree)),
+walk(start, cur, steps) as (
+  select id, parent_id, 1 from d
+  union all
+  select w.start, b.parent_id, w.steps + 1 from walk w join bom_items b on b.id = w.cur
+  where w.cur <> w.start and w.steps < (select count(*) from bom_items))
+select d.id, d.bom_id, d.asset_id,
+  case when p.id is null then 'missing_parent'
+       when p.asset_id <> d.asset_id then 'foreign_parent'
+       when exists (select 1 from walk w where w.start = d.id and w.cur = d.id) then 'cycle'
+       else 'detached_ancestor' end as reason
+from d left join bom_items p on p.id = d.parent_id
+"""

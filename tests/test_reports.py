@@ -39,6 +39,7 @@ CASES = [
     ("maintenance_cost_by_rig", rollups.MAINTENANCE_COST_BY_RIG_SQL),
     ("overdue_aging", rollups.OVERDUE_AGING_SQL),
     ("dashboard_snapshot", dashboard.DASHBOARD_SNAPSHOT_SQL),
+    ("bom_integrity", bom.BOM_INTEGRITY_SQL),
 ]
 
 
