@@ -317,3 +317,54 @@ def as_history_table(rows: DataFrame) -> DataFrame:
     return rows.select(new_id("asset_history", F.col("seq"), F.col("asset_id")).alias("id"),
                        "asset_id", "action", "changed_by", "old_values", "new_values", "notes",
                        "created_at")
+
+
+# Reference SQL for DuckDB over the tables registered under their names (the
+# created id is derived differently, so it is left out of the comparison).
+CREATE_ASSETS_SQL = r"""
+with c as (select distinct on (seq) * from api_requests),
+s as (select *, string_split(split_part(path, '?', 1), '/') as seg,
+        (body is null or coalesce(case when json_valid(body)
+                                       then json_type(body) = 'OBJECT' end, false)) as ok
+      from c),
+k as (select s.* from s join users u on u.id = s.actor_id
+      where s.method = 'POST' and seg[3] = 'assets' and len(seg) = 3 and s.ok
+        and s.body is not null and u.status = 'Active' and u.role <> 'Viewer'),
+b as (select seq, ts, actor_id,
+        json_extract_string(body, '$.assetId') as code, json_extract_string(body, '$.name') as nm,
+        json_extract_string(body, '$.category') as category,
+        json_extract_string(body, '$.status') as status,
+        json_extract_string(body, '$.rigId') as rig, json_extract_string(body, '$.companyId') as co,
+        json_extract_string(body, '$.contractId') as ct,
+        json_extract_string(body, '$.location') as location,
+        json_extract_string(body, '$.valueUsd') as value,
+        json_extract_string(body, '$.notes') as notes,
+        json_extract_string(body, '$.acquisitionDate') as adate,
+        json_extract_string(body, '$.yearManufactured') as year,
+        json_extract_string(body, '$.weightKg') as weight
+      from k),
+v as (select * from b
+      where coalesce(trim(code), '') <> '' and coalesce(trim(nm), '') <> ''
+        and category in ('Drilling Equipment', 'Power Generation', 'Transportation',
+                         'Safety Equipment', 'Communication', 'Other')
+        and (value is null or (regexp_matches(value, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+                               and try_cast(value as decimal(18,2)) is not null))
+        and (weight is null or (regexp_matches(weight, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+                                and try_cast(weight as decimal(10,2)) is not null))
+        and (year is null or (regexp_matches(year, '^[+-]?[0-9]+$')
+                              and try_cast(year as integer) is not null))
+        and (adate is null or (regexp_matches(adate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                               and try_strptime(adate, '%Y-%m-%d') is not null))
+        and coalesce(status, 'Active') in ('Active', 'Maintenance', 'Contracted', 'Inactive',
+                                           'Standby', 'Retired')
+        and trim(code) not in (select asset_id from assets)
+        and (nullif(rig, '') is null or nullif(rig, '') in (select id from rigs))
+        and (nullif(co, '') is null or nullif(co, '') in (select id from companies))
+        and (nullif(ct, '') is null or nullif(ct, '') in (select id from contracts))),
+f as (select *, row_number() over (partition by trim(code) order by seq) as n from v)
+select trim(code) as asset_id, trim(nm) as name, category, coalesce(status, 'Active') as status,
+  nullif(rig, '') as rig_id, nullif(co, '') as company_id, nullif(ct, '') as contract_id,
+  location, coalesce(try_cast(value as decimal(18,2)), 0)::decimal(18,2) as value_usd,
+  nullif(notes, '') as notes, actor_id as created_by, ts as created_at, ts as updated_at
+from f where n = 1
+"""

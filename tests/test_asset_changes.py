@@ -108,3 +108,10 @@ def test_batch_equals_one_call_at_a_time(spark):
         step = spark.createDataFrame(apply(step, judged.where(F.col("seq") == s)).collect(),
                                      assets.schema)
     assert image(batch) == image(step)
+
+
+def test_creates_match_reference_sql_apart_from_ids(spark, data_dir, duck):
+    from drillyard.plans import change_jobs
+    from tests.oracle import assert_matches
+    assert_matches(change_jobs.create_assets(spark, data_dir).drop("id"), duck,
+                   changes.CREATE_ASSETS_SQL)
