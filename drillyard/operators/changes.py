@@ -368,3 +368,55 @@ select trim(code) as asset_id, trim(nm) as name, category, coalesce(status, 'Act
   nullif(notes, '') as notes, actor_id as created_by, ts as created_at, ts as updated_at
 from f where n = 1
 """
+
+PATCH_ASSETS_SQL = r"""
+with c as (select distinct on (seq) * from api_requests),
+s as (select *, string_split(split_part(path, '?', 1), '/') as seg,
+        (body is null or coalesce(case when json_valid(body)
+                                       then json_type(body) = 'OBJECT' end, false)) as ok
+      from c),
+k as (select s.*, seg[4] as target from s join users u on u.id = s.actor_id
+      where s.method = 'PUT' and seg[3] = 'assets' and len(seg) = 4 and s.ok
+        and u.status = 'Active' and u.role <> 'Viewer'),
+b as (select seq, ts, target,
+        json_extract_string(body, '$.name') as j_name,
+        json_extract_string(body, '$.category') as j_category,
+        json_extract_string(body, '$.status') as j_status,
+        json_extract_string(body, '$.rigId') as j_rig_id,
+        json_extract_string(body, '$.companyId') as j_company_id,
+        json_extract_string(body, '$.contractId') as j_contract_id,
+        json_extract_string(body, '$.location') as j_location,
+        json_extract_string(body, '$.valueUsd') as j_value_usd,
+        json_extract_string(body, '$.notes') as j_notes,
+        json_extract_string(body, '$.serialNumber') as x_serialNumber,
+        json_extract_string(body, '$.manufacturer') as x_manufacturer,
+        json_extract_string(body, '$.model') as x_model,
+        json_extract_string(body, '$.acquisitionDate') as x_acquisitionDate,
+        json_extract_string(body, '$.yearManufactured') as x_yearManufactured,
+        json_extract_string(body, '$.weightKg') as x_weightKg,
+        json_extract_string(body, '$.dimensions') as x_dimensions
+      from k),
+v as (select b.*, a.id as aid from b join assets a on a.id = b.target or a.asset_id = b.target
+      where (j_value_usd is null or (regexp_matches(j_value_usd, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') and try_cast(j_value_usd as decimal(18,2)) is not null)) and (x_acquisitionDate is null or (regexp_matches(x_acquisitionDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') and try_strptime(x_acquisitionDate, '%Y-%m-%d') is not null)) and (x_yearManufactured is null or (regexp_matches(x_yearManufactured, '^[+-]?[0-9]+$') and try_cast(x_yearManufactured as integer) is not null)) and (x_weightKg is null or (regexp_matches(x_weightKg, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') and try_cast(x_weightKg as decimal(10,2)) is not null))
+        and (j_status is null or j_status in ('Active', 'Maintenance', 'Contracted', 'Inactive',
+                                              'Standby', 'Retired'))
+        and (j_category is null or j_category in ('Drilling Equipment', 'Power Generation',
+             'Transportation', 'Safety Equipment', 'Communication', 'Other'))
+        and (j_rig_id is null or j_rig_id in (select id from rigs))
+        and (j_company_id is null or j_company_id in (select id from companies))
+        and (j_contract_id is null or j_contract_id in (select id from contracts))),
+j as (select v.*, a.name as a_name, a.category as a_category, a.status as a_status, a.rig_id as a_rig_id, a.company_id as a_company_id, a.contract_id as a_contract_id, a.location as a_location, a.value_usd as a_value_usd, a.notes as a_notes, a.asset_id as a_code
+      from v join assets a on a.id = v.aid)
+select aid as id, any_value(a_code) as asset_id,
+  coalesce(arg_max(j_name, seq) filter (where j_name is not null), any_value(a_name)) as name,
+  coalesce(arg_max(j_category, seq) filter (where j_category is not null), any_value(a_category)) as category,
+  coalesce(arg_max(j_status, seq) filter (where j_status is not null), any_value(a_status)) as status,
+  coalesce(arg_max(j_rig_id, seq) filter (where j_rig_id is not null), any_value(a_rig_id)) as rig_id,
+  coalesce(arg_max(j_company_id, seq) filter (where j_company_id is not null), any_value(a_company_id)) as company_id,
+  coalesce(arg_max(j_contract_id, seq) filter (where j_contract_id is not null), any_value(a_contract_id)) as contract_id,
+  coalesce(arg_max(j_location, seq) filter (where j_location is not null), any_value(a_location)) as location,
+  coalesce(arg_max(try_cast(j_value_usd as decimal(18,2)), seq) filter (where j_value_usd is not null), any_value(a_value_usd))::decimal(18,2) as value_usd,
+  coalesce(arg_max(j_notes, seq) filter (where j_notes is not null), any_value(a_notes)) as notes,
+  max(ts) as updated_at, count(*)::bigint as patches
+from j group by aid
+"""

@@ -115,3 +115,9 @@ def test_creates_match_reference_sql_apart_from_ids(spark, data_dir, duck):
     from tests.oracle import assert_matches
     assert_matches(change_jobs.create_assets(spark, data_dir).drop("id"), duck,
                    changes.CREATE_ASSETS_SQL)
+
+
+def test_patches_match_reference_sql(spark, data_dir, duck):
+    from drillyard.plans import change_jobs
+    from tests.oracle import assert_matches
+    assert_matches(change_jobs.patch_assets(spark, data_dir), duck, changes.PATCH_ASSETS_SQL)
