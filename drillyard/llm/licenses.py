@@ -44,21 +44,24 @@ TEMPLATES = [
 
 
 def normalised_words(text: Column) -> Column:
-    """Lower-case words and numbers, punctuation dropped."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case words and numbers, ASCII punctuation and white space dropped."""
+    return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1),
-        lambda at: F.concat_ws(" ", F.get(words, at - 1), F.get(words, at))))
+def bigrams(text: Column) -> Column:
+    """Distinct pairs of neighbouring words, as hashes."""
+    def pairs(words: Column) -> Column:
+        return F.slice(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)),
+                       1, F.greatest(F.size(words) - 1, F.lit(0)))
+
+    # passing the words through a lambda keeps them from being split again for each use
+    return F.array_distinct(F.flatten(F.transform(F.array(normalised_words(text)), pairs)))
 
 
 def template_sizes(templates: DataFrame, threshold: float) -> DataFrame:
     """Each template once for every number of bigrams that could reach ``threshold``."""
     ratio = threshold / (2 - threshold)
-    sized = templates.select("license", bigrams(normalised_words(F.col("text"))).alias("template"))
+    sized = templates.select("license", bigrams(F.col("text")).alias("template"))
     least = F.ceil(F.size("template") * ratio - 1e-9).cast("int")
     most = F.floor(F.size("template") / ratio + 1e-9).cast("int")
     return sized.select("license", "template", F.explode(F.sequence(least, most)).alias("size"))
@@ -68,18 +71,40 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
                   threshold: float = 0.8) -> DataFrame:
     """Per document, the licences that a line or its whole text matches, best first.
 
-    ``licenses`` holds (license, dice, passages): the best coefficient and in how
-    many lines or texts it was found. Null and empty texts, and texts without a
-    match, have an empty list. Lines of one word have no bigrams and match
-    nothing. Rows that repeat a doc_id each appear, with the matches of all.
+    ``licenses`` holds (dice, license, passages): the best coefficient and in how
+    many lines or texts it was reached. Null and empty texts, and texts without a
+    match, have an empty list; a line of one word has no bigrams. Rows that repeat
+    a doc_id give one row. Only doc_id and text are read.
     """
     spark = documents.sparkSession
-    notices = spark.createDataFrame(templates or TEMPLATES, "license string, text string")
-    sized = template_sizes(notices, threshold)
-    longest = max(len(text.split()) for _, text in templates or TEMPLATES)
-    limit = math.ceil((longest + 1) * 8 * (2 - threshold) / threshold)
+    sized = template_sizes(spark.createDataFrame(templates or TEMPLATES, "license string, text string"),
+                           threshold)
     text = F.coalesce(F.col("text"), F.lit(""))
-    units = F.split(text, r"[\r\n]+")
-    passages = (documents.select("doc_id", F.explode(F.when(
-        F.size(units) > 1, F.concat(units, F.array(text))).otherwise(units)).alias("unit")))
-    return passages, sized, limit
+    lines = F.split(text, r"[\r\n]+")
+    # no match is longer than this, even with every word of a template spelled out
+    longest = math.ceil(2 * max(len(text) for _, text in templates or TEMPLATES) * (2 - threshold) / threshold)
+    units = F.when((F.size(lines) > 1) & (F.length(text) <= longest), F.concat(lines, F.array(text))).otherwise(lines)
+    compared = (documents.select("doc_id", F.explode_outer(units).alias("unit"))
+                .where(F.length("unit").between(3, longest))
+                .withColumn("pairs", bigrams(F.col("unit")))
+                .withColumn("size", F.coalesce(F.size("pairs"), F.lit(0)))
+                .join(F.broadcast(sized), "size")  # templates times the sizes each allows
+                .withColumn("shared", F.size(F.array_intersect("pairs", "template")))
+                .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.size("template")))
+                .where(F.col("dice") >= threshold))
+    found = (compared.groupBy("doc_id", "license")
+             .agg(F.max("dice").alias("dice"), F.count(F.lit(1)).alias("passages"))
+             .groupBy(F.col("doc_id").alias("found_id"))
+             .agg(F.sort_array(F.collect_list(F.struct("dice", "license", "passages")), asc=False)
+                  .alias("licenses")))
+    return (documents.select("doc_id").distinct()
+            .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+            .select("doc_id", F.coalesce("licenses", F.array().cast(found.schema["licenses"].dataType))
+                    .alias("licenses")))
+
+
+def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices in the documents below ``tables``."""
+    found = find_licenses(spark.read.parquet(f"{tables}/documents.parquet"))
+    best = F.get("licenses", F.lit(0))
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "licenses")
