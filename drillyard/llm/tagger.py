@@ -87,7 +87,7 @@ class Tagger:
         self._learn_read(read["b"][1], "b", back[:, :, self.hidden:], found)
         return found
 
-    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 400, batch: int = 48, rate: float = 0.02) -> None:
+    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 250, batch: int = 48, rate: float = 0.02) -> None:
         """Adam on random batches, with a falling rate."""
         random = np.random.default_rng(11)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
