@@ -59,25 +59,25 @@ class WordWeights(dict):
 def passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal segments with a positive sum, as (first, last, sum), in order.
 
-    Linear in the number of words: only words with positive weight open a
-    segment, and a segment is merged with an earlier one at most once.
+    A word with positive weight opens a segment. It grows back over the nearest
+    segment that starts lower as long as it ends higher than that one. Segments
+    remember the nearest one before them that starts lower, which keeps the scan
+    linear.
     """
     sums = np.concatenate([[0.0], np.cumsum(weights)])
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, lower one
     for at in np.flatnonzero(weights > 0).tolist():
-        first, before, after = at, sums[at], sums[at + 1]
-        waiting = []
-        while found:
-            if found[-1][2] < before:
-                if found[-1][3] >= after:
-                    break
-                first, before = found[-1][0], found[-1][2]
-                found.pop()
-                waiting.clear()
-            else:
+        first, before, after, lower = at, sums[at], sums[at + 1], len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= after:
+                found.append((first, at, before, after, lower))
                 break
-        found.append((first, at, before, after))
-    return [(first, last, float(after - before)) for first, last, before, after in found]
+            first, _, before, _, next_lower = found[lower]
+            del found[lower:]
+            lower = next_lower
+    return [(first, last, float(after - before)) for first, last, before, after, _ in found]
 
 
 class ToxicityModel:
