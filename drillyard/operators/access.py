@@ -150,13 +150,15 @@ def validation_rules() -> dict[str, list[tuple[str, str, object]]]:
 
 def failure_array(kind: Column) -> Column:
     """Every (field, rule) a call fails, as an array of structs (row by row)."""
-    b = api_log.body_fields(F.col("body"), VALIDATED_KEYS)
-    checks = []
-    for k, rules in validation_rules().items():
-        for key, rule, test in rules:
-            checks.append(F.when((kind == k) & test(b[key]),
-                                 F.struct(F.lit(key).alias("field"), F.lit(rule).alias("rule"))))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    def failures(b: Column) -> Column:
+        return F.filter(F.array(*[
+            F.when((kind == k) & test(b[key]),
+                   F.struct(F.lit(key).alias("field"), F.lit(rule).alias("rule")))
+            for k, rules in validation_rules().items() for key, rule, test in rules]),
+            lambda x: x.isNotNull())
+
+    # the body is parsed once and handed to all rules
+    return F.flatten(F.transform(F.array(api_log.body_fields(F.col("body"), VALIDATED_KEYS)), failures))
 
 
 def validation_failures(calls: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def _children_index(items: DataFrame, partitions: int) -> DataFrame:
     return kids.repartition(partitions, "parent_id", "asset_id").checkpoint()
 
 
-def bom_tree(items: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def bom_tree(items: DataFrame) -> DataFrame:
     """Every item reachable from a root of its own asset, with tree columns.
 
     Items under a missing or foreign parent, or on a parent cycle, are never
-    reached. Depth has no fixed cap; ``max_depth`` only guards against runaway
-    input and raises rather than truncating.
+    reached. Every reachable item has one parent, so the walk ends by itself at
+    any depth.
     """
     spark = items.sparkSession
     checkpoint_root(spark)
@@ -51,7 +51,6 @@ def bom_tree(items: DataFrame, max_depth: int = 10_000) -> DataFrame:
         F.array(F.struct(F.col("name").alias("n"), F.col("id").alias("i"))).alias("_keys"),
     ).checkpoint()
     levels = [level]
-    depth = 0
     while True:
         f = level.select(F.col("id").alias("_pid"), F.col("asset_id").alias("_paid"),
                          F.col("name").alias("_pname"), F.col("path").alias("_ppath"),
@@ -67,9 +66,6 @@ def bom_tree(items: DataFrame, max_depth: int = 10_000) -> DataFrame:
         ).checkpoint()
         if nxt.isEmpty():
             break
-        depth += 1
-        if depth > max_depth:
-            raise RuntimeError(f"bill of materials deeper than {max_depth} levels")
         levels.append(nxt)
         level = nxt
     out = levels[0]

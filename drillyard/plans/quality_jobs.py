@@ -48,7 +48,7 @@ def load_fleet_snapshot(spark: SparkSession, base: str, out_dir: str | None = No
         key = "seq" if name == "api_requests" else "id"
         bad = held.where(F.col("table_name") == name).select(F.col("row_key").alias("_k"))
         rows = df.dropDuplicates()
-        good = rows.join(bad, rows[key].cast("string") == bad["_k"], "left_anti")
+        good = rows.join(bad, rows[key].cast("string").eqNullSafe(bad["_k"]), "left_anti")
         writers.write_table(good, f"{out_dir}/{name}")
     return held
 

@@ -25,9 +25,9 @@ def with_month(df: DataFrame, ts_col: str = "created_at", name: str = "month") -
 
 
 def archive_by_month(df: DataFrame, path: str, ts_col: str = "created_at") -> str:
-    """Write one partition per month, rows clustered by month inside tasks."""
+    """Write one partition per month; a month with many rows is split over tasks."""
     dated = with_month(df, ts_col)
-    return write_table(dated.repartition("month"), path, ["month"])
+    return write_table(dated.hint("rebalance", F.col("month")), path, ["month"])
 
 
 def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,15 +1,19 @@
 """Streaming upsert of maintenance completions.
 
 Calls are judged row by row against the static users and schedules, exactly
-as the batch job judges them. Two queries share the call stream:
+as the batch job judges them. Three queries share the call stream:
 
-- logs: each accepted completion once (re-deliveries dropped within the
-  watermark), appended to a Parquet folder by the exactly-once file sink;
+- logs: each accepted completion once, however late it lands, appended to a
+  Parquet folder by the exactly-once file sink; refused calls go to a folder of
+  their own with the reason;
 - schedules: a streaming aggregation per schedule keeps the values of its
-  highest-seq accepted completion (``max_by`` ignores arrival order) and the
-  set of accepted seqs; every micro-batch appends the schedules it changed,
-  tagged with its batch id. A batch replayed after a failure appends the same
-  rows again, which the read below absorbs, so nothing is ever deleted.
+  highest-seq accepted completion (``max_by`` ignores arrival order); every
+  micro-batch appends the schedules it changed, tagged with its batch id. A
+  batch replayed after a failure appends the same rows again, which the read
+  below absorbs, so nothing is ever deleted.
+
+Re-deliveries are told apart by seq, whose state grows with the calls (one number
+each) and is best kept in the RocksDB state store.
 
 The current schedule is the row from the newest batch folder that holds it.
 """
@@ -25,40 +29,42 @@ from drillyard.sources.writers import write_table
 from drillyard.streaming.call_log import call_log_stream, read_output, run_available
 
 UPDATE_SCHEMA = ("schedule_id string, pm_id string, last_done_date date, next_due_date date, "
-                 "status string, completions bigint, updated_at timestamp, last_seq bigint, "
+                 "status string, updated_at timestamp, last_seq bigint, "
                  "batch_id bigint")
 
 
-def accepted_completions(stream: DataFrame, users: DataFrame, schedules: DataFrame) -> DataFrame:
+def judged_completions(stream: DataFrame, users: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Completion calls with the reason for refusing them, null if accepted."""
     judged = changes.judged_calls(api_log.with_routes(stream), users)
-    c = maintenance.judge_completions(judged, schedules)
-    return c.where(F.col("reason").isNull())
+    return maintenance.judge_completions(judged, schedules)
 
 
 def start_completion_upserts(spark: SparkSession, landing_dir: str, users: DataFrame,
                              schedules: DataFrame, out_dir: str, checkpoint_dir: str,
-                             files_per_trigger: int = 1, dedup_window: str = "1 hour"):
-    """Run both queries over what has landed so far."""
-    ok = accepted_completions(call_log_stream(spark, landing_dir, files_per_trigger), users,
-                              schedules)
-    logs = (ok.withWatermark("received_at", dedup_window)
-            .dropDuplicatesWithinWatermark(["seq"]))
-    log_writer = (maintenance.completion_logs(logs).writeStream.format("parquet")
+                             files_per_trigger: int = 1):
+    """Run all queries over what has landed so far."""
+    judged = judged_completions(call_log_stream(spark, landing_dir, files_per_trigger), users,
+                                schedules)
+    ok = judged.where(F.col("reason").isNull())
+    refused = judged.where(F.col("reason").isNotNull()).select("seq", "reason")
+    run_available(refused.dropDuplicates(["seq"]).writeStream.format("parquet")
+                  .outputMode("append").option("path", f"{out_dir}/rejects")
+                  .option("checkpointLocation", f"{checkpoint_dir}/rejects"), "completion_rejects")
+    log_writer = (maintenance.completion_logs(ok.dropDuplicates(["seq"])).writeStream.format("parquet")
                   .outputMode("append").option("path", f"{out_dir}/maintenance_logs")
                   .option("checkpointLocation", f"{checkpoint_dir}/logs"))
     run_available(log_writer, "completion_logs")
 
     last = F.max_by(F.struct("completion_date", "next_due", "ts", "pm_id"), F.col("seq"))
     per_schedule = ok.groupBy(F.col("_tid").alias("schedule_id")).agg(
-        last.alias("_last"), F.size(F.collect_set("seq")).cast("long").alias("completions"),
-        F.max("seq").alias("last_seq"))
+        last.alias("_last"), F.max("seq").alias("last_seq"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "schedule_id", F.col("_last.pm_id").alias("pm_id"),
             F.col("_last.completion_date").alias("last_done_date"),
             F.col("_last.next_due").alias("next_due_date"), F.lit("Scheduled").alias("status"),
-            "completions", F.col("_last.ts").alias("updated_at"), "last_seq",
+            F.col("_last.ts").alias("updated_at"), "last_seq",
             F.lit(batch_id).cast("long").alias("batch_id"))
         (rows.write.mode("append").partitionBy("batch_id")
          .parquet(f"{out_dir}/schedule_updates"))
@@ -69,10 +75,14 @@ def start_completion_upserts(spark: SparkSession, landing_dir: str, users: DataF
 
 
 def current_updates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per completed schedule, its row from the newest batch that changed it."""
+    """Per completed schedule, its row from the newest batch that changed it and the
+    number of its completions in the logs."""
     rows = read_output(spark, f"{out_dir}/schedule_updates", UPDATE_SCHEMA)
     newest = F.max_by(F.struct(*[c for c in rows.columns if c != "schedule_id"]), "batch_id")
-    return rows.groupBy("schedule_id").agg(newest.alias("_r")).select("schedule_id", "_r.*")
+    logs = read_output(spark, f"{out_dir}/maintenance_logs", "schedule_id string")
+    counts = logs.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("completions"))
+    return (rows.groupBy("schedule_id").agg(newest.alias("_r")).select("schedule_id", "_r.*")
+            .join(counts, "schedule_id", "left"))
 
 
 def write_schedules(schedules: DataFrame, updates: DataFrame, path: str) -> str:
