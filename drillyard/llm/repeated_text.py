@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from drillyard.llm.storage import stored
 
 SPAN, GRAM = 50, 26
-CHUNK = 2_000_000  # bytes of text looked at together
+CHUNK = 250_000  # bytes of text looked at together
 FILTER_BITS = 26
 BROADCAST_ROWS = 2_000_000
 BASE = 0x9E3779B97F4A7C15
