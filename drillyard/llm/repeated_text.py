@@ -153,13 +153,17 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             owner, at, earliest = _earliest([key[1] for key, _ in mixed], np.array([d for _, d in mixed]))
             docs = np.array([d for _, d in mixed])
             hit = np.flatnonzero(earliest < docs[owner])
-            partly: dict[tuple[int, bytes], list[int]] = {}
-            for number, place in zip(owner[hit].tolist(), at[hit].tolist(), strict=True):
-                partly.setdefault(mixed[number][0], []).append(place)
+            # neighbouring strings make one range
+            new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (at[hit] == 0))
+            last = np.concatenate([new[1:], [len(hit)]])[:len(new)] - 1
+            partly: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+            for number, first_byte, end in zip(owner[hit[new]].tolist(), at[hit[new]].tolist(),
+                                               (at[hit[last]] + SPAN).tolist(), strict=True):
+                partly.setdefault(mixed[number][0], []).append((first_byte, end))
             if partly:
                 for anchor, text, doc, start in rows:
                     if doc == first[anchor, text]:
-                        out += [(doc, start + p, start + p + SPAN) for p in partly.get((anchor, text), ())]
+                        out += [(doc, start + a, start + b) for a, b in partly.get((anchor, text), ())]
         held = [(a, t, d) for (a, t), d in first.items() if a == anchors[-1]] if anchors else held
         columns = list(zip(*out, strict=True)) or [[]] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "end"])
