@@ -127,6 +127,19 @@ def _earliest(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner, at, earliest
 
 
+def _by_size(stretches: list[tuple[tuple[int, bytes], int]]) -> Iterator[list]:
+    """Cut a list sorted by anchor into parts of about CHUNK bytes, anchors whole."""
+    part, size = [], 0
+    for stretch in stretches:
+        if size >= CHUNK and stretch[0][0] != part[-1][0][0]:
+            yield part
+            part, size = [], 0
+        part.append(stretch)
+        size += len(stretch[0][1])
+    if part:
+        yield part
+
+
 def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges that an earlier document holds; rows come sorted by anchor.
 
@@ -149,21 +162,21 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for anchor, _ in first:
             several[anchor] = several.get(anchor, 0) + 1
         mixed = [(key, doc) for key, doc in first.items() if several[key[0]] > 1]
-        if mixed:
-            owner, at, earliest = _earliest([key[1] for key, _ in mixed], np.array([d for _, d in mixed]))
-            docs = np.array([d for _, d in mixed])
+        partly: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+        for some in _by_size(mixed):
+            owner, at, earliest = _earliest([key[1] for key, _ in some], np.array([d for _, d in some]))
+            docs = np.array([d for _, d in some])
             hit = np.flatnonzero(earliest < docs[owner])
             # neighbouring strings make one range
             new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (at[hit] == 0))
             last = np.concatenate([new[1:], [len(hit)]])[:len(new)] - 1
-            partly: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
             for number, first_byte, end in zip(owner[hit[new]].tolist(), at[hit[new]].tolist(),
                                                (at[hit[last]] + SPAN).tolist(), strict=True):
-                partly.setdefault(mixed[number][0], []).append((first_byte, end))
-            if partly:
-                for anchor, text, doc, start in rows:
-                    if doc == first[anchor, text]:
-                        out += [(doc, start + a, start + b) for a, b in partly.get((anchor, text), ())]
+                partly.setdefault(some[number][0], []).append((first_byte, end))
+        if partly:
+            for anchor, text, doc, start in rows:
+                if doc == first[anchor, text]:
+                    out += [(doc, start + a, start + b) for a, b in partly.get((anchor, text), ())]
         held = [(a, t, d) for (a, t), d in first.items() if a == anchors[-1]] if anchors else held
         columns = list(zip(*out, strict=True)) or [[]] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "end"])
