@@ -214,11 +214,13 @@ def typed_value(raw: Column, kind: str) -> Column:
     return api_log.as_decimal(raw, int(precision), int(scale))
 
 
-def typed_body(calls: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
+def typed_body(calls: DataFrame, spec: list[tuple[str, str, str]],
+               optional: tuple[str, ...] = ()) -> DataFrame:
     """Typed snake_case columns from camelCase body keys, plus ``error``.
 
     ``error`` is invalid_request for an unusable body (all fields null),
-    invalid_value when a given value cannot be converted, else null.
+    invalid_value when a given value cannot be converted, else null. Empty text
+    counts as not given for the ``optional`` columns.
     """
     keys = [k for k, _, _ in spec]
     b = api_log.body_fields(F.col("body"), keys)
@@ -226,6 +228,8 @@ def typed_body(calls: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
     cols, bad = [], []
     for key, name, kind in spec:
         raw = F.col("_b")[key]
+        if name in optional:
+            raw = F.nullif(raw, F.lit(""))
         val = typed_value(raw, kind)
         cols.append(val.alias(name))
         if kind != "text":
