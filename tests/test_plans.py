@@ -28,18 +28,37 @@ FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
 
 
-@pytest.mark.parametrize("module,name", READ_JOBS, ids=[n for _, n in READ_JOBS])
-def test_plan_has_no_python_and_no_keyless_join(spark, data_dir, module, name):
-    df = getattr(module, name)(spark, data_dir)
+def _plan(df, mode):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="extended")
-    plan = buf.getvalue()
-    assert "Physical Plan" in plan
+        df.explain(mode=mode)
+    return buf.getvalue()
+
+
+@pytest.fixture
+def whole_plans(spark, monkeypatch):
+    """Numbered lists store their rows first; without that, plans reach down to the scans."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
+
+
+@pytest.mark.parametrize("module,name", READ_JOBS, ids=[n for _, n in READ_JOBS])
+def test_plan_has_no_python_and_no_keyless_join(spark, data_dir, whole_plans, module, name):
+    plan = _plan(getattr(module, name)(spark, data_dir), "extended")
+    assert "Physical Plan" in plan and "FileScan parquet" in plan
     for op in FORBIDDEN:
         assert op not in plan, op
 
 
+def test_bodies_are_parsed_once(spark, data_dir):
+    physical = _plan(requests.validate_requests(spark, data_dir), "simple")
+    assert physical.count("from_json") == 1
+
+
+@pytest.mark.parametrize("name,resource", [("rig_details", "rigs"), ("last_logins", "auth"), ("typed_asset_requests", "assets")])
+def test_only_calls_of_the_resource_are_read(spark, data_dir, name, resource):
+    assert f"StringStartsWith(path,/api/{resource})" in _plan(getattr(requests, name)(spark, data_dir), "formatted")
+
+
 def test_list_filters_reach_the_scan(spark, data_dir):
     from drillyard.functions.text import filter_equal, search_any, where_opt
     from drillyard.operators.views import asset_view
