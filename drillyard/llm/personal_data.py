@@ -60,7 +60,7 @@ def pattern_spans(text: str) -> list[Span]:
             spans.append((m.start(), 1, m.end()))
     for kind, pattern, least, most in ((2, CARD, 14, 19), (3, PHONE, 10, 15)):
         for m in pattern.finditer(text):
-            digits = re.sub(r"[^0-9]", "", m[0]) if len(m[0]) < 200 else ""
+            digits = re.sub(r"[^0-9]", "", m[0])
             if least <= len(digits) <= most and (kind == 3 or luhn(digits)):
                 spans.append((m.start(), kind, m.end()))
     return sorted(spans)

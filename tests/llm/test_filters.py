@@ -84,6 +84,12 @@ def test_pattern_spans():
         ("email", "x@y.z"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (487) 555-7209")]
 
 
+def test_phone_numbers_with_long_leaders():
+    # made up for the test: a number, a dotted leader and a page number
+    text = "+1 487 555 7209 " + "." * 300 + " 12"
+    assert personal_data.pattern_spans(text) == [(0, 3, len(text))]
+
+
 def test_tagger_slopes_and_learning():
     rng = np.random.default_rng(1)
     codes = rng.integers(0, 4, (60, 9))
