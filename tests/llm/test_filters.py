@@ -1,6 +1,7 @@
 """Benchmark passages, licences, URLs, toxicity and personal data."""
 
 import re
+import textwrap
 
 import numpy as np
 
@@ -40,6 +41,16 @@ def test_licences_in_lines(make_documents):
     assert found == {0: [("MIT", 1)], 1: [], 2: [], 3: [("Apache-2.0", 1)], 4: []}
 
 
+def test_licences_inside_longer_texts(make_documents):
+    notice = "Released under the MIT License."
+    permission = next(text for _, text in licenses.NOTICES if text.startswith("Permission is hereby"))
+    docs = make_documents(["We wrote this. " + notice + " Please enjoy it.",
+                           "Some prose first.\n" + textwrap.fill(permission, 75) + "\nAnd prose after it.",
+                           notice + " " + notice])
+    found = {r.doc_id: [tuple(x) for x in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert found == {0: [(1.0, "MIT", 1)], 1: [(1.0, "MIT", 1)], 2: [(1.0, "MIT", 2)]}
+
+
 def test_urls(spark):
     urls = ["https://WWW.Example.org/es/1", "http://example.org/en/12?q#x", "https://a.example.org/fr", None,
             "no scheme", "http://x.com/de/1", "http://x.com", "ftp://y.net/p?a=http://b.org/"]
