@@ -51,6 +51,14 @@ def test_licences_inside_longer_texts(make_documents):
     assert found == {0: [(1.0, "MIT", 1)], 1: [(1.0, "MIT", 1)], 2: [(1.0, "MIT", 2)]}
 
 
+def test_whole_licences(make_documents):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-3.0-only", "LGPL-2.1-only", "MIT", "MPL-2.0"]
+    docs = make_documents(["Copyright 2020 A. Writer\n" + (licenses.TEXTS / f"{name}.txt").read_text() for name in names])
+    found = {r.doc_id: r.licenses[0] for r in licenses.find_licenses(docs).collect()}
+    assert [found[n].license for n in range(len(names))] == names
+    assert all(best.dice > 0.99 for best in found.values())
+
+
 def test_urls(spark):
     urls = ["https://WWW.Example.org/es/1", "http://example.org/en/12?q#x", "https://a.example.org/fr", None,
             "no scheme", "http://x.com/de/1", "http://x.com", "ftp://y.net/p?a=http://b.org/"]
