@@ -2,9 +2,9 @@
 
 Words are emitted by latent states, which settle on languages and registers. The
 most frequent words have an emission of their own; the others share classes by
-spelling, and a word's share of its class comes from its count. Baum-Welch starts
-from a small sample and then runs over all training text, expected counts being
-summed across partitions. A scaled forward recursion gives each text's exact
+spelling, and a word's share of its class comes from its count. Every Baum-Welch
+round runs over all training text, document by document, expected counts being
+summed across partitions, until the likelihood settles. A scaled forward recursion gives each text's exact
 likelihood. Counts of rare words stay distributed and are joined to the texts that
 use them.
 """
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from drillyard.llm.storage import stored
 
-STATES, SEGMENT = 6, 32
+STATES = 6
 OWN_EMISSION = 20_000  # most frequent words, each emitted by itself
 SPELLINGS = 256  # classes of all other words
 REMEMBERED = 200_000  # words whose counts every task holds
-START_SAMPLE = 1500  # documents that give the starting point
+SETTLED = 1e-4  # share by which a round must still raise the log likelihood
+TOGETHER = 300_000  # words of the documents that take their steps together
 END = b""
 ADD = 0.1
 
@@ -54,35 +55,39 @@ class Model(NamedTuple):
     emit: np.ndarray  # (classes, states)
 
 
-def expected_counts(model: Model, codes: np.ndarray) -> list[np.ndarray]:
-    """Baum-Welch counts of starts, moves and emissions; ``codes`` is one long text of
-    classes, cut into segments, -1 parting documents."""
-    width = -(-len(codes) // SEGMENT) * SEGMENT
-    rows = np.full(width, -1, np.int64)
-    rows[:len(codes)] = codes
-    rows = rows.reshape(-1, SEGMENT).T
-    emit = np.vstack([model.emit, np.ones(model.emit.shape[1])])  # -1 tells nothing
-    forward, scales = [], []
-    state = np.tile(model.start, (rows.shape[1], 1))
-    for at, row in enumerate(rows):
-        state = (state if at == 0 else state @ model.move) * emit[row]
-        scales.append(state.sum(1, keepdims=True))
-        state = state / scales[-1]
-        forward.append(state)
-    starts, moves = np.zeros_like(model.start), np.zeros_like(model.move)
-    emissions = np.zeros((len(emit), len(model.start)))
-    back = np.ones_like(state)
-    for at in range(SEGMENT - 1, -1, -1):
-        share = forward[at] * back
-        for s in range(share.shape[1]):
-            emissions[:, s] += np.bincount(rows[at] % len(emit), share[:, s], len(emit))
-        ahead = emit[rows[at]] * back / scales[at]
-        if at:
-            moves += model.move * (forward[at - 1].T @ ahead)
-            back = ahead @ model.move.T
-        else:
-            starts += share.sum(0)
-    return [starts, moves, emissions[:-1]]
+def expected_counts(model: Model, codes: list[np.ndarray]) -> list[np.ndarray]:
+    """Baum-Welch counts of starts, moves and emissions over whole documents, and
+    their log likelihood.
+
+    All documents take their steps together, the longest first in order; the rows of
+    one step follow those of the step before.
+    """
+    codes = sorted(codes, key=len, reverse=True)
+    sizes = np.array([len(c) for c in codes])
+    running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+    ends = np.cumsum(running)
+    places = np.concatenate([(ends - running)[:n] + row for row, n in enumerate(sizes)])
+    rows = np.empty(len(places), np.int64)
+    rows[places] = np.concatenate(codes)
+    emit = model.emit[rows]
+    forward, back, scales = np.empty_like(emit), np.ones_like(emit), np.empty((len(rows), 1))
+    state = np.tile(model.start, (len(codes), 1))
+    for at, (n, end) in enumerate(zip(running, ends, strict=True)):
+        state = (state[:n] if at == 0 else state[:n] @ model.move) * emit[end - n:end]
+        scales[end - n:end] = scale = state.sum(1, keepdims=True)
+        state /= scale
+        forward[end - n:end] = state
+    emit /= scales
+    for at in range(len(running) - 1, 0, -1):
+        n, end = running[at], ends[at]
+        before = end - n - running[at - 1]
+        back[before:before + n] = (emit[end - n:end] * back[end - n:end]) @ model.move.T
+    share = forward * back
+    later = np.arange(len(codes), len(rows))
+    earlier = later - np.repeat(running[:-1], running[1:])
+    moves = model.move * (forward[earlier].T @ (emit * back)[later])
+    emissions = np.stack([np.bincount(rows, share[:, s], len(model.emit)) for s in range(share.shape[1])], 1)
+    return [share[:len(codes)].sum(0), moves, emissions, np.log(scales).sum()]
 
 
 def reestimate(counts: list[np.ndarray], usual: np.ndarray) -> Model:
@@ -123,28 +128,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["word", "count"])
 
 
-def _train(texts: DataFrame, model: Model, classes: Broadcast, usual: np.ndarray) -> Model:
-    """One Baum-Welch step over all texts."""
-    parameters = texts.sparkSession.sparkContext.broadcast(model)
+def _train(codes: DataFrame, model: Model, usual: np.ndarray) -> tuple[Model, float]:
+    """One Baum-Welch round over all texts, and their log likelihood before it."""
+    parameters = codes.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Classes(classes.value)
         total = None
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                found = expected_counts(parameters.value, np.concatenate(
-                    [np.append(code.of(tokens(t.as_py())), -1) for t in batch.column(0)[at:at + 500]]))
+            texts = [np.frombuffer(c.as_py(), np.int32) for c in batch.column(0)]
+            parts = np.cumsum([len(t) for t in texts]) // TOGETHER
+            for part in np.unique(parts):
+                found = expected_counts(parameters.value, [texts[n] for n in np.flatnonzero(parts == part)])
                 total = found if total is None else [a + b for a, b in zip(total, found, strict=True)]
         if total is not None:
-            flat = np.concatenate([c.ravel() for c in total])
+            flat = np.concatenate([np.ravel(c) for c in total])
             used = np.flatnonzero(flat)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], ["cell", "count"])
 
-    summed = texts.mapInArrow(expect, "cell long, count double").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    flat = np.zeros(model.start.size + model.move.size + model.emit.size)
+    summed = codes.mapInArrow(expect, "cell long, count double").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    flat = np.zeros(model.start.size + model.move.size + model.emit.size + 1)
     flat[summed.column("cell").to_numpy()] = summed.column("count").to_numpy()
-    starts, moves, emissions = np.split(flat, [model.start.size, model.start.size + model.move.size])
-    return reestimate([starts, moves.reshape(model.move.shape), emissions.reshape(model.emit.shape)], usual)
+    starts, moves, emissions = np.split(flat[:-1], [model.start.size, model.start.size + model.move.size])
+    return reestimate([starts, moves.reshape(model.move.shape), emissions.reshape(model.emit.shape)], usual), flat[-1]
+
+
+def fit(codes: DataFrame, model: Model, usual: np.ndarray) -> tuple[Model, list[float]]:
+    """Baum-Welch from ``model`` until the likelihood settles, and its course."""
+    course: list[float] = []
+    while len(course) < 2 or course[-1] - course[-2] > SETTLED * abs(course[-1]):
+        model, likelihood = _train(codes, model, usual)
+        course.append(likelihood)
+    return model, course
 
 
 class Classes:
@@ -158,7 +172,7 @@ class Classes:
         return np.array([own[w] if w in own else spelling(w) for w in words], np.int64)
 
 
-def score_texts(documents: DataFrame, steps: int = 2) -> DataFrame:
+def score_texts(documents: DataFrame) -> DataFrame:
     """Each text's log10 probability by the model and by single word counts.
 
     ``base_score`` adds a tenth to every count and one unseen word to the
@@ -192,17 +206,20 @@ def score_texts(documents: DataFrame, steps: int = 2) -> DataFrame:
     usual /= usual.sum()
 
     classes, words = spark.sparkContext.broadcast(own), spark.sparkContext.broadcast((own, known))
-    sample = [r.text for r in training.orderBy(F.xxhash64("text")).limit(START_SAMPLE).collect()]
     random = np.random.default_rng(7)
     emit = usual[:, None] * random.uniform(0.5, 1.5, (len(usual), STATES))
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.01) + np.eye(STATES) * (1 - 0.01 * STATES),
                   emit / emit.sum(0))
-    if sample:
-        codes = np.concatenate([np.append(Classes(own).of(tokens(t)), -1) for t in sample])
-        for _ in range(15):
-            model = reestimate(expected_counts(model, codes), usual)
-    for _ in range(steps):
-        model = _train(training, model, classes, usual)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Classes(classes.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([code.of(tokens(t.as_py())).astype(np.int32).tobytes() for t in batch.column(0)], pa.binary())],
+                ["codes"])
+
+    if size.n:
+        model, _ = fit(stored(training.mapInArrow(encode, "codes binary"), "word-classes"), model, usual)
     total = np.log10(size.n + ADD * (size.v + 1))
     final = spark.sparkContext.broadcast((model, beside, total))
 

@@ -70,6 +70,39 @@ def test_forward_recursion_sums_over_all_paths():
         assert abs(found - math.log10(paths)) < 1e-9
 
 
+def test_expected_counts_sum_over_all_paths():
+    from itertools import product
+    rng = np.random.default_rng(4)
+    model = hidden_markov.Model(*(a / a.sum(-1, keepdims=True) for a in (rng.random(2), rng.random((2, 2)))),
+                                rng.random((3, 2)))
+    codes = [np.array([1]), np.array([0, 2, 1, 1]), np.array([2, 0])]
+    starts, moves, emissions, total = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2)), 0
+    for text in codes:
+        paths = {p: model.start[p[0]] * np.prod([model.move[m] for m in zip(p, p[1:], strict=False)])
+                 * np.prod(model.emit[text, p]) for p in product(range(2), repeat=len(text))}
+        total += math.log(sum(paths.values()))
+        for path, chance in paths.items():
+            share = chance / sum(paths.values())
+            starts[path[0]] += share
+            np.add.at(moves, (path[:-1], path[1:]), share)
+            np.add.at(emissions, (text, path), share)
+    for found, expected in zip(hidden_markov.expected_counts(model, codes), (starts, moves, emissions, total), strict=True):
+        assert np.allclose(found, expected)
+
+
+def test_every_round_reads_all_texts(spark):
+    codes = [np.array([n % 3, 3, n % 2], np.int32) for n in range(2000)]
+    usual = np.full(4, 0.25)
+    emit = np.random.default_rng(5).random((4, 2))
+    model = hidden_markov.Model(np.full(2, 0.5), np.full((2, 2), 0.5), emit / emit.sum(0))
+    table = spark.createDataFrame([(bytearray(c.tobytes()),) for c in codes], "codes binary")
+    _, course = hidden_markov.fit(table, model, usual)
+    for likelihood in course:
+        *counts, expected = hidden_markov.expected_counts(model, codes)
+        assert abs(likelihood - expected) < 1e-6 * abs(expected)
+        model = hidden_markov.reestimate(counts, usual)
+
+
 def test_model_beats_word_counts_on_held_out_text(spark, data_dir):
     scored = hidden_markov.score_texts(spark.read.parquet(f"{data_dir}/documents.parquet")).where("held_out")
     model, base = scored.selectExpr("sum(score)", "sum(base_score)").first()
