@@ -55,9 +55,12 @@ def group_copies(documents: DataFrame,
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of copies, columns unchanged."""
-    kept = group_copies(documents).where("kept").select(F.col("doc_id").alias("kept_id"))
-    rows = documents.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    kept = group_copies(documents).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
+    content = F.sha2(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), WHITE_SPACE, ""), 256)
+    rows = documents.withColumn("kept_content", content)
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                      & (F.col("kept_content") == F.col("text_sha256")), "left_semi")
+            .dropDuplicates(["doc_id", "kept_content"]).drop("kept_content"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

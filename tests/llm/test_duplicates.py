@@ -29,6 +29,13 @@ def test_colliding_hashes_keep_contents_apart(make_documents, varied_texts):
     assert {tuple(r) for r in found.collect()} == expected_copies(varied_texts)
 
 
+def test_different_texts_with_one_id_stay(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c"), (None, "ab"), (1, "d"), (1, "e"), (1, "e"), (2, "d")],
+                                 "doc_id long, text string")
+    kept = [(r.doc_id, r.text.replace(" ", "")) for r in exact_dedup.without_copies(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "d"), (1, "e"), (None, "ab"), (None, "c")]
+
+
 def test_links_match_brute_force(make_documents, varied_texts):
     sets = [set(similarity_join.shingles(t).tolist()) for t in varied_texts]
     part = list(range(len(sets)))
