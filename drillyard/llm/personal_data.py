@@ -29,6 +29,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
+WORD = re.compile(r"\S+")
 WINDOW, STRIDE, AROUND = 48, 24, 20
 EXAMPLES = 3000
 
@@ -67,9 +68,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of the text near a digit or an @, merged where they touch."""
+    """Parts of the text that hold a digit or an @ between white space, with some
+    characters around them, merged where they touch."""
     found: list[list[int]] = []
-    for m in MARK.finditer(text):
+    for m in WORD.finditer(text):
+        if not MARK.search(m[0]):
+            continue
         start, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
         if found and start <= found[-1][1]:
             found[-1][1] = end

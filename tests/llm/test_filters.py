@@ -109,6 +109,15 @@ def test_phone_numbers_with_long_leaders():
     assert personal_data.pattern_spans(text) == [(0, 3, len(text))]
 
 
+def test_stretches_hold_long_addresses():
+    # made up for the test
+    address = "a.rather.long.name.of.somebody@mail.of.some.department.example.org"
+    text = f"{'word ' * 20}{address}{' word' * 20}"
+    [(start, end)] = personal_data.stretches(text)
+    assert address in text[start:end] and end - start < len(text)
+    assert personal_data.tags_of(start, end - start, personal_data.pattern_spans(text)).any()
+
+
 def test_tagger_slopes_and_learning():
     rng = np.random.default_rng(1)
     codes = rng.integers(0, 4, (60, 9))
