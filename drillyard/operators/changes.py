@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from drillyard.functions.keys import resolve_keys
 from drillyard.functions.text import trim_ws
 from drillyard.operators import access
+from drillyard.session import checkpoint_root
 from drillyard.sources.tables import ENUMS, schema_of
 
 # ---- shared pieces ----------------------------------------------------------
@@ -272,13 +273,20 @@ def patch_assets(judged: DataFrame, assets: DataFrame, rigs: DataFrame, companie
                                                          ENUMS[("assets", "category")]),
          "invalid_value"),
         (_refs_missing(), "missing_reference"))))
-    ok = c.where(F.col("reason").isNull()).select("seq", "ts", "actor_id", "_tid",
-                                                  *ASSET_PATCH_COLUMNS)
-    final = apply_patches(assets, ok, ASSET_PATCH_COLUMNS)
+    # rows, images and rejects all start from the judged calls
+    checkpoint_root(judged.sparkSession)
+    c = c.select("seq", "ts", "actor_id", "_tid", "reason", *ASSET_PATCH_COLUMNS).checkpoint()
+    ok = c.where(F.col("reason").isNull()).drop("reason")
+    return patched_assets(assets, ok) | {"patches": ok, "rejects": rejects_of(c)}
+
+
+def patched_assets(assets: DataFrame, patches: DataFrame) -> dict[str, DataFrame]:
+    """Final rows of the patched assets, and the images around each patch."""
+    final = apply_patches(assets, patches, ASSET_PATCH_COLUMNS)
     final = final.withColumn("updated_at", F.col("_last_ts")).drop("_last_ts")
-    images = patch_images(assets, ok, ASSET_PATCH_COLUMNS).join(
-        ok.select("seq", "actor_id", "ts"), "seq")
-    return {"rows": final, "images": images, "rejects": rejects_of(c)}
+    images = patch_images(assets, patches, ASSET_PATCH_COLUMNS).join(
+        patches.select("seq", "actor_id", "ts"), "seq")
+    return {"rows": final, "images": images}
 
 
 def asset_history_rows(created: DataFrame | None = None, images: DataFrame | None = None,
