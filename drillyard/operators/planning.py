@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from drillyard.functions.ordering import position_within
 from drillyard.functions.predicates import as_date, days_until, is_open
+from drillyard.functions.text import trim_ws
 from drillyard.operators.bom import COST_SUM, bom_lines_per_asset
+from drillyard.sources import api_log
 
 
 def asset_lifecycle_costs(assets: DataFrame, schedules: DataFrame, logs: DataFrame,
@@ -149,6 +151,53 @@ def due_notifications(schedules: DataFrame, assets: DataFrame, contracts: DataFr
     return found.join(unread.select("entity_type", "entity_id"), ["entity_type", "entity_id"], "left_anti")
 
 
+def _exact_medians(values: DataFrame, key: str, value: str, order: str) -> DataFrame:
+    """Median of ``value`` per ``key``, found by place, so that a busy key is spread too."""
+    known = values.where(F.col(key).isNotNull())
+    counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    placed = position_within(known.select(key, value, order), [key], [F.col(value).asc(), F.col(order).asc()], "_place")
+    middle = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    return (placed.join(counts, key).where(F.col("_place").between(*middle))
+            .groupBy(key).agg(F.avg(value).alias("_median")))
+
+
+def transfer_cycle_times(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Hours from each transfer's request to its first and final decision, with the
+    median of the person who decided.
+
+    ``requests`` holds accepted requests (transfer_id, seq, ts), ``decisions`` accepted
+    decisions (transfer_id, kind, seq, ts, actor_id). The earliest one of a kind counts.
+    """
+    out = requests.groupBy("transfer_id").agg(F.min("ts").alias("requested_at"))
+    for stage, kind in (("first", "approve-ops"), ("final", "approve-mgr")):
+        made = decisions.where(F.col("kind") == kind).groupBy("transfer_id").agg(
+            F.min(F.struct("ts", "seq", "actor_id")).alias("_d"))
+        took = (F.unix_micros("_d.ts") - F.unix_micros("requested_at")) / F.lit(3_600_000_000)
+        out = out.join(made, "transfer_id", "left").withColumn(f"{stage}_approver", F.col("_d.actor_id")).withColumn(
+            f"{stage}_hours", took).drop("_d")
+    for stage in ("first", "final"):
+        medians = _exact_medians(out, f"{stage}_approver", f"{stage}_hours", "transfer_id")
+        out = out.join(medians.withColumnRenamed("_median", f"{stage}_median_hours"), f"{stage}_approver", "left")
+    return out.select("transfer_id", "requested_at", *[
+        f"{stage}_{name}" for stage in ("first", "final") for name in ("approver", "hours", "median_hours")])
+
+
+def archived_transfer_calls(calls: DataFrame, transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted requests and decisions of an archived call log, by transfer code.
+
+    Calls name a transfer by code or by the id of a stored one.
+    """
+    accepted = api_log.with_routes(api_log.distinct_calls(calls.where(F.col("status_code").isin(200, 201)))).where(
+        (F.col("method") == "POST") & (F.col("resource") == "transfers"))
+    code = trim_ws(api_log.body_fields(F.col("body"), ["transferId"])["transferId"])
+    requests = accepted.where(F.col("target_key").isNull()).select(code.alias("transfer_id"), "seq", "ts")
+    stored = transfers.select(F.col("id").alias("target_key"), F.col("transfer_id").alias("_code"))
+    decisions = (accepted.where(F.col("action").isin("approve-ops", "approve-mgr")).join(stored, "target_key", "left")
+                 .select(F.coalesce("_code", "target_key").alias("transfer_id"), F.col("action").alias("kind"), "seq",
+                         "ts", "actor_id"))
+    return requests.where(F.col("transfer_id").isNotNull()), decisions
+
+
 # Reference SQL for DuckDB over the tables registered under their names.
 ASSET_LIFECYCLE_COSTS_SQL = """
 with m as (select s.asset_id as k, sum(l.actual_cost) as c

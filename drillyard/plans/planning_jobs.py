@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drillyard.functions.predicates import DEFAULT_AS_OF, as_date
 from drillyard.operators import planning
 from drillyard.operators.entity_changes import full_rows
+from drillyard.plans.workflow_jobs import TransferBatch
 from drillyard.session import ensure_utc, new_output_dir
 from drillyard.sources.tables import Fleet
 from drillyard.sources.writers import write_table
@@ -47,3 +48,14 @@ def due_notifications(spark: SparkSession, base: str, out_dir: str | None = None
                      created_at=as_date(as_of).cast("timestamp"))
     path = write_table(rows, f"{out_dir or new_output_dir(spark, 'due-notifications')}/notifications_appended")
     return spark.read.parquet(path).select(*due.columns)
+
+
+def transfer_cycle_times(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """How long transfers waited for their decisions, over the archive and the latest calls."""
+    batch = TransferBatch(spark, base, "cycle-times", out_dir)
+    f = batch.b.fleet
+    requests, decisions = planning.archived_transfer_calls(f.transfer_calls, f.transfers)
+    codes = f.transfers.select("id", "transfer_id").union(batch.created.select("id", "transfer_id"))
+    recent = batch.events.withColumnRenamed("_tid", "id").join(codes, "id").select(*decisions.columns)
+    return planning.transfer_cycle_times(
+        requests.union(batch.created.select(*requests.columns)), decisions.union(recent))

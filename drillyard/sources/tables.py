@@ -77,6 +77,8 @@ SCHEMAS_DDL = {
         "description string, entity_type string, entity_id string, is_read boolean, "
         "created_at timestamp"
     ),
+    "transfer_calls": "seq bigint, ts timestamp, actor_id string, method string, path string, "
+                      "body string, status_code int",
     "api_requests": (
         "seq bigint, ts timestamp, received_at timestamp, client string, actor_id string, "
         "method string, path string, body string, auth_ok boolean"

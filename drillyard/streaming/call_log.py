@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drillyard.sources.tables import schema_of
 
+LANDING_HOURS = 6
+CLOCK = "CLOCK"  # method of the row that closes a log
+
 
 def call_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema_of("api_requests"))
@@ -26,9 +30,20 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Everything that has landed so far, as a batch."""
-    return read_output(spark, landing_dir, schema_of("api_requests"))
+def close_log(spark: SparkSession, landing_dir: str, hours: int = 48) -> None:
+    """Land a last row, ``hours`` after everything that has landed.
+
+    It is no call of anybody, but moves event time past every open window and timer, so
+    that the next run writes the last results. Calls that land later count as too late:
+    use it when a log has ended.
+    """
+    landed = spark.read.schema(schema_of("api_requests")).parquet(landing_dir)
+    end = landed.select((F.max(F.greatest("ts", "received_at")) + F.expr(f"INTERVAL {hours} HOURS")).alias("at"))
+    known = {"ts": F.col("at"), "received_at": F.col("at"), "client": F.lit(""), "method": F.lit(CLOCK),
+             "path": F.lit("/")}
+    row = end.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema_of("api_requests").fields])
+    row.write.mode("append").parquet(landing_dir)
 
 
 def run_available(query_builder, name: str):

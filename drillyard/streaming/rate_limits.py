@@ -4,12 +4,8 @@ A call is late when it reaches the log more than ``lateness`` after the end of
 its 15-minute window; late calls are ignored. Windows are counted with a
 streaming aggregation and appended to the output folder once, when event time
 has passed their end by more than any on-time call could still trail it.
-Re-delivered calls are dropped within the watermark.
-
-At the end of a bounded replay the windows that are still open are closed by
-``final_breaches``: it reads what the stream emitted and adds the breaches of
-windows it has not emitted yet, so the result is complete and nothing is
-counted twice.
+Re-delivered calls are dropped within the watermark. When the log ends,
+``call_log.close_log`` moves event time on, and the monitor writes its last windows.
 """
 
 from __future__ import annotations
@@ -17,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.operators.events import (
-    DEFAULT_LIMITS, WINDOW, limit_names, limit_threshold, rate_limit_breaches)
-from drillyard.sources import api_log
-from drillyard.streaming.call_log import call_log_stream, read_landed, read_output, run_available
+from drillyard.operators.events import DEFAULT_LIMITS, WINDOW, limit_names, limit_threshold
+from drillyard.streaming.call_log import LANDING_HOURS, call_log_stream, read_output, run_available
 
 WINDOW_MINUTES = 15
-KEY = ["client", "window_start", "limit_name"]
 
 
 def on_time(calls: DataFrame, lateness_minutes: int) -> DataFrame:
@@ -40,8 +33,9 @@ def start_monitor(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
                   files_per_trigger: int = 1):
     """Run the monitor over what has landed; breaches go to ``out_dir``."""
     limits = limits or DEFAULT_LIMITS
-    # an on-time call trails the newest event time by at most lateness + one window
-    delay = lateness_minutes + WINDOW_MINUTES + 1
+    # an on-time call trails the newest event time by at most lateness, one window and
+    # the time that its file takes to land
+    delay = lateness_minutes + WINDOW_MINUTES + 60 * LANDING_HOURS + 1
     calls = on_time(call_log_stream(spark, landing_dir, files_per_trigger), lateness_minutes)
     counted = (calls.withWatermark("ts", f"{delay} minutes")
                .dropDuplicatesWithinWatermark(["seq"])
@@ -55,14 +49,10 @@ def start_monitor(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     return run_available(writer, "rate_limit_monitor")
 
 
-def final_breaches(spark: SparkSession, landing_dir: str, out_dir: str,
-                   limits: dict[str, int] | None = None, lateness_minutes: int = 30) -> DataFrame:
-    """Emitted breaches plus those of windows the stream has not closed yet."""
-    emitted = read_output(
+def breaches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything the monitor has written so far."""
+    return read_output(
         spark, out_dir, "client string, window_start timestamp, limit_name string, calls bigint")
-    landed = on_time(api_log.distinct_calls(read_landed(spark, landing_dir)), lateness_minutes)
-    open_windows = rate_limit_breaches(landed, limits).join(emitted.select(*KEY), KEY, "left_anti")
-    return emitted.unionByName(open_windows)
 
 
 # Reference SQL for DuckDB over the tables registered under their names: the

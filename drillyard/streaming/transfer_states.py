@@ -8,11 +8,10 @@ static tables), keyed by transfer, and handed to a stateful operator
 time has passed them, then folds them in seq order: no earlier event can still
 arrive once the watermark is beyond it. Each folded event is emitted once with
 its verdict and the transfer's state after it; accepted transitions feed
-relocations and notifications.
+relocations and notifications. When the log ends, ``call_log.close_log`` moves event
+time on, and the last buffered events are folded.
 
-The state machine itself (``fold``) is plain Python over one transfer's few
-events, shared by the stream and by ``drain``, which folds the events still
-buffered when a bounded replay ends.
+The state machine itself (``fold``) is plain Python over one transfer's few events.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from drillyard.operators import changes, transfers as tr
 from drillyard.sources import api_log
-from drillyard.streaming.call_log import call_log_stream, read_landed, read_output, run_available
+from drillyard.streaming.call_log import CLOCK, LANDING_HOURS, call_log_stream, read_output, run_available
 
 LATENESS_HOURS = 6
 
@@ -187,6 +186,8 @@ def _decode(saved: tuple) -> dict:
 def stateful_fold(key, pdfs, state):
     """applyInPandasWithState body: buffer, then fold what event time has passed."""
     key = key[0]
+    if key == CLOCK:
+        return
     if state.exists:
         st = _decode(state.get)
     else:
@@ -253,27 +254,29 @@ def transfer_event_rows(calls: DataFrame, users: DataFrame, transfers: DataFrame
         F.col("dest_rig_id").alias("new_dest_rig_id"),
         F.col("dest_company_id").alias("new_dest_company_id"))
     schema = StructType.fromDDL(EVENT_SCHEMA)
+
     def conform(df: DataFrame) -> DataFrame:
         return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
                            .cast(f.dataType).alias(f.name) for f in schema.fields])
-    return conform(decisions).unionByName(conform(reqs))
+
+    # the row that closes a log must reach the watermark, so it counts as an event
+    clock = calls.where(F.col("method") == CLOCK).select("ts", F.lit(CLOCK).alias("key"))
+    return conform(decisions).unionByName(conform(reqs)).unionByName(conform(clock))
 
 
 def start_transfer_states(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame],
                           out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1):
-    """Run the state machine over what has landed; also writes late events aside."""
+    """Run the state machine over what has landed; also writes late events aside,
+    however late they are (a call delivered twice is written twice)."""
     raw = call_log_stream(spark, landing_dir, files_per_trigger)
     routed = api_log.with_routes(raw)
-    late = (routed.where(is_transfer_call() & late_condition())
-            .select("seq", "ts", "received_at").withWatermark("received_at", "1 hour")
-            .dropDuplicatesWithinWatermark(["seq"]))
+    late = routed.where(is_transfer_call() & late_condition()).select("seq", "ts", "received_at")
     run_available(late.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out_dir}/late_events")
                   .option("checkpointLocation", f"{checkpoint_dir}/late"), "transfer_late_events")
-    on_time = routed.where(~late_condition())
-    events = transfer_event_rows(on_time, tables["users"], tables["transfers"],
+    events = transfer_event_rows(routed.where(~late_condition()), tables["users"], tables["transfers"],
                                  tables["assets"], tables["rigs"], tables["companies"])
-    folded = (events.withWatermark("ts", f"{LATENESS_HOURS} hours").groupBy("key")
+    folded = (events.withWatermark("ts", f"{LATENESS_HOURS + LANDING_HOURS} hours").groupBy("key")
               .applyInPandasWithState(stateful_fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                       GroupStateTimeout.EventTimeTimeout))
     run_available(folded.writeStream.format("parquet").outputMode("append")
@@ -282,39 +285,6 @@ def start_transfer_states(spark: SparkSession, landing_dir: str, tables: dict[st
                   "transfer_states")
 
 
-# ---- end of a bounded replay ---------------------------------------------------
-
-def drain(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame],
-          out_dir: str) -> DataFrame:
-    """Fold the on-time events the stream still holds, from each transfer's last
-    emitted state; returns their outputs (not written back to the stream)."""
-    emitted = read_output(spark, f"{out_dir}/transitions", OUTPUT_SCHEMA)
-    landed = api_log.with_routes(api_log.distinct_calls(read_landed(spark, landing_dir)))
-    events = transfer_event_rows(landed.where(~late_condition()), tables["users"],
-                                 tables["transfers"], tables["assets"], tables["rigs"],
-                                 tables["companies"])
-    pending = events.join(emitted.select("seq"), "seq", "left_anti")
-    last = emitted.groupBy("key").agg(F.max_by(F.struct(*emitted.columns), "seq").alias("_l"))
-    last = last.select("key", F.to_json("_l").alias("_last"))
-    grouped = pending.join(last, "key", "left")
-
-    def drain_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        events = _event_dicts(pdf.drop(columns=["_last"]))
-        key = pdf["key"].iloc[0]
-        saved = pdf["_last"].iloc[0]
-        if isinstance(saved, str):
-            prev = json.loads(saved)
-            st = {f: prev.get(f) for f in ROW_FIELDS}
-            st["updated_at"] = _us(prev.get("updated_at"))
-            st.update(exists=bool(prev["exists"]), last_seq=prev["seq"], pending=[],
-                      created=prev["key"].startswith("code:") and bool(prev["exists"]))
-        else:
-            st = initial_state(events[0])
-        return _to_frame(key, fold(st, [e for e in events if e["seq"] > st["last_seq"]]))
-
-    return grouped.groupBy("key").applyInPandas(drain_group, OUTPUT_SCHEMA)
-
-
 def final_states(spark: SparkSession, transfers: DataFrame, outputs: DataFrame) -> DataFrame:
     """The transfers after every folded event: ``transfer_id, status, ops_action,
     mgr_action, updated_at`` (cancelled transfers are gone)."""
@@ -328,6 +298,12 @@ def final_states(spark: SparkSession, transfers: DataFrame, outputs: DataFrame)
     return untouched.unionByName(touched)
 
 
+def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The calls that came too late to count, once each."""
+    return read_output(spark, f"{out_dir}/late_events",
+                       "seq bigint, ts timestamp, received_at timestamp").dropDuplicates(["seq"])
+
+
 def emitted_transitions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the stream has emitted so far."""
     return read_output(spark, f"{out_dir}/transitions", OUTPUT_SCHEMA)

@@ -32,3 +32,20 @@ def test_a_status_lasts_until_the_next_text(spark):
                                              for i, t, v in rows])
     found = {r.status: r.asset_days for r in planning.fleet_utilization(history, assets, "2025-01-15").collect()}
     assert found == {"Active": 4.5, "Standby": 9.5}
+
+
+def test_cycle_times_take_the_earliest_decision_and_exact_medians(spark):
+    from drillyard.operators import planning
+    transfers = table(spark, "transfers", [{"id": "t1", "transfer_id": "TR-1"}])
+    log = [(1, 0, "/api/transfers", '{"transferId": " TR-1 "}', 201), (2, 3, "/api/transfers/t1/approve-ops", "{}", 200),
+           (3, 2, "/api/transfers/TR-1/approve-ops", "{}", 409), (4, 5, "/api/transfers/TR-1/approve-ops", "{}", 200),
+           (5, 6, "/api/transfers", '{"transferId": "TR-2"}', 201), (6, 8, "/api/transfers/TR-2/approve-ops", "{}", 200),
+           (6, 8, "/api/transfers/TR-2/approve-ops", "{}", 200), (7, 9, "/api/transfers/TR-2/approve-mgr", "{}", 200),
+           (8, 9, "/api/transfers", '{"transferId": "TR-3"}', 201), (9, 9, "/api/transfers/TR-9/approve-mgr", "{}", 200)]
+    calls = table(spark, "transfer_calls", [  # made-up calls
+        {"seq": n, "ts": ts(15, hour), "actor_id": "u", "method": "POST", "path": path, "body": body, "status_code": status}
+        for n, hour, path, body, status in log])
+    found = planning.transfer_cycle_times(*planning.archived_transfer_calls(calls, transfers)).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("TR-1", ts(15, 0), "u", 3.0, 2.5, None, None, None), ("TR-2", ts(15, 6), "u", 2.0, 2.5, "u", 3.0, 3.0),
+        ("TR-3", ts(15, 9), None, None, None, None, None, None)]
