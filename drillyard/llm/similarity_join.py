@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from drillyard.llm.components import components
-from drillyard.llm.storage import stored
+from drillyard.llm.storage import highest, stored
 
 WIDTH = 5
 TENTHS = 8  # sets link from a Jaccard similarity of 0.8
@@ -64,10 +64,10 @@ def index_sets(documents: DataFrame) -> DataFrame:
     shingles come last, all others go by hash. It is given once per task for
     equal sets.
     """
-    often = (documents.select(F.col("text").cast("string")).mapInArrow(_frequent, "shingle long, count long")
-             .groupBy("shingle").agg(F.sum("count").alias("count"))
-             .orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect())
-    by_count = np.array([r.shingle for r in often][::-1], np.int64).view(np.uint64)
+    counts = stored(documents.select(F.col("text").cast("string")).mapInArrow(_frequent, "shingle long, count long")
+                    .groupBy("shingle").agg(F.sum("count").alias("count")), "shingle-counts")
+    often = sorted(highest(counts, "count", FREQUENT).collect(), key=lambda r: (r["count"], r.shingle))
+    by_count = np.array([r.shingle for r in often], np.int64).view(np.uint64)
     order = np.argsort(by_count)
     shared = documents.sparkSession.sparkContext.broadcast((by_count[order], order))
 
@@ -102,25 +102,26 @@ def index_sets(documents: DataFrame) -> DataFrame:
 
 
 def _in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of lists with two sets or more, with the first set of the list.
+    """Entries of lists with two sets or more, with the first entry of the list.
 
     The input is sorted by shingle and set; the last row of each batch waits for
     the next one, as its list may go on.
     """
     waiting = np.empty((4, 0), np.int64)
     leader = None
-    names = ["shingle", "set_id", "size", "position", "leader"]
+    names = ["shingle", "set_id", "size", "position", "leader", "leader_size", "leader_position"]
 
-    def entries(rows: np.ndarray, after: int | None, before: tuple | None) -> tuple[pa.RecordBatch, tuple]:
-        shingle, ids = rows[0], rows[1]
+    def entries(rows: np.ndarray, after: int | None, before: np.ndarray | None) -> tuple[pa.RecordBatch, np.ndarray]:
+        shingle = rows[0]
         starts = np.concatenate([[before is None or before[0] != shingle[0]], shingle[1:] != shingle[:-1]])
         ends = np.concatenate([shingle[1:] != shingle[:-1], [after is None or after != shingle[-1]]])
-        first = np.maximum.accumulate(np.where(starts, np.arange(len(ids)), -1))
-        leaders = np.where(first >= 0, ids[first], before[1] if before else 0)
+        first = np.maximum.accumulate(np.where(starts, np.arange(len(shingle)), -1))
+        leaders = rows[:, first]
+        if before is not None:
+            leaders[:, first < 0] = before[:, None]
         shared = ~(starts & ends)
-        columns = [*(r[shared] for r in rows), leaders[shared]]
-        return (pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names),
-                (shingle[-1], leaders[-1]))
+        columns = [*rows[:, shared], *leaders[1:, shared]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), leaders[:, -1]
 
     for batch in batches:
         rows = np.concatenate([waiting, np.array([c.to_numpy() for c in batch.columns])], 1)
@@ -133,10 +134,13 @@ def _in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last, right = None, np.empty(0, np.uint64)
     for batch in batches:
         distances, linked = [], []
-        for left, right in zip(batch.column(2), batch.column(3), strict=True):
-            left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+        for b, left_text, right_text in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
+            if b != last:  # rows come by their second set
+                last, right = b, shingles(right_text.as_py())
+            left = shingles(left_text.as_py())
             both = len(np.intersect1d(left, right, assume_unique=True))
             either = len(left) + len(right) - both
             distances.append(1 - both / either)
@@ -145,31 +149,29 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(linked, pa.bool_())], ["a", "b", "distance", "linked"])
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([shingles(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
-            ["set_id", "tokens"])
-
-
 def compare_sets(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Exact Jaccard distance of each pair (a, b) of set ids."""
+    """Exact Jaccard distance of each pair (a, b) of set ids.
+
+    Texts travel, not their shingles, which take several times the room.
+    """
     pairs = stored(pairs, "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     chosen = stored(sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("of_doc")),
                     "compared-sets")
     if chosen.count() <= BROADCAST_ROWS:  # beyond that the join shuffles the texts
         chosen = F.broadcast(chosen)
-    texts = documents.select(F.col("doc_id").cast("long").alias("of_doc"), F.col("text").cast("string"))
-    tokens = stored(texts.join(chosen, "of_doc").select("set_id", "text").mapInArrow(
-        _tokens, "set_id long, tokens binary").dropDuplicates(["set_id"]), "compared-shingles")
-    both = (pairs.join(tokens.toDF("a", "left_tokens"), "a").join(tokens.toDF("b", "right_tokens"), "b")
-            .select("a", "b", "left_tokens", "right_tokens"))
-    return stored(both.mapInArrow(_compare, "a long, b long, distance double, linked boolean"), "compared")
+    texts = (documents.select(F.col("doc_id").cast("long").alias("of_doc"), F.col("text").cast("string"))
+             .join(chosen, "of_doc"))
+    left, right = (texts.select(F.col("set_id").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
+    # a document given twice is compared twice
+    return stored(both.mapInArrow(_compare, "a long, b long, distance double, linked boolean").distinct(), "compared")
 
 
-def _can_link(size: Column, position: Column, other: Column, other_position: Column) -> Column:
+def _can_link(size: Column | str, position: Column | str, other: Column | str, other_position: Column | str) -> Column:
     """Whether sets that first meet at these positions of their orders can still link."""
+    size, position, other, other_position = (F.col(c) if isinstance(c, str) else c
+                                             for c in (size, position, other, other_position))
     shared = F.least(size - position, other - other_position)
     return ((10 * F.least(size, other) >= TENTHS * F.greatest(size, other))
             & ((10 + TENTHS) * shared >= TENTHS * (size + other)))
@@ -188,13 +190,15 @@ def link_documents(documents: DataFrame) -> DataFrame:
               .select("shingle", "set_id", "size", F.col("position").cast("long")))
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = stored(listed.repartition(n, "shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(
-        _in_lists, "shingle long, set_id long, size long, position long, leader long"), "lists").where(
-        "set_id is not null")
-    first = compare_sets(documents, sets, lists.where("set_id <> leader").groupBy(F.col("set_id").alias("a"))
-                         .agg(F.min("leader").alias("b")))
+        _in_lists, "shingle long, set_id long, size long, position long, leader long, leader_size long, "
+        "leader_position long"), "lists")
+    # sizes and places in the lists rule out most leaders before any text is read
+    led = lists.where((F.col("set_id") != F.col("leader"))
+                      & _can_link("size", "position", "leader_size", "leader_position"))
+    first = compare_sets(documents, sets, led.groupBy(F.col("set_id").alias("a")).agg(F.min("leader").alias("b")))
     known = components(first.where("linked").select("a", "b"))
     answers = first.select(F.col("a").alias("set_id"), F.col("b").alias("guide"), "distance")
-    entries = (lists.drop("leader").distinct().join(answers, "set_id", "left")
+    entries = (lists.select("shingle", "set_id", "size", "position").distinct().join(answers, "set_id", "left")
                .join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id"))
                .withColumn("guide", F.coalesce("guide", "set_id"))
@@ -214,7 +218,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
                     & (F.col("x.component") != F.col("y.component"))
                     & ((F.col("x.guide") != F.col("y.guide"))
                        | (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - TENTHS / 10 + 1e-9))
-                    & _can_link(F.col("x.size"), F.col("x.position"), F.col("y.size"), F.col("y.position")))
+                    & _can_link("x.size", "x.position", "y.size", "y.position"))
              .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
              .distinct())
     second = compare_sets(documents, sets, pairs)
