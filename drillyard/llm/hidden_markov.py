@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.llm.storage import stored
+from drillyard.llm.storage import highest, stored
 
 STATES = 6
 OWN_EMISSION = 20_000  # most frequent words, each emitted by itself
@@ -70,7 +70,7 @@ def expected_counts(model: Model, codes: list[np.ndarray]) -> list[np.ndarray]:
     rows = np.empty(len(places), np.int64)
     rows[places] = np.concatenate(codes)
     emit = model.emit[rows]
-    forward, back, scales = np.empty_like(emit), np.ones_like(emit), np.empty((len(rows), 1))
+    forward, back, scales = np.empty_like(emit), np.ones_like(emit), np.empty((len(rows), 1), emit.dtype)
     state = np.tile(model.start, (len(codes), 1))
     for at, (n, end) in enumerate(zip(running, ends, strict=True)):
         state = (state[:n] if at == 0 else state[:n] @ model.move) * emit[end - n:end]
@@ -87,7 +87,7 @@ def expected_counts(model: Model, codes: list[np.ndarray]) -> list[np.ndarray]:
     earlier = later - np.repeat(running[:-1], running[1:])
     moves = model.move * (forward[earlier].T @ (emit * back)[later])
     emissions = np.stack([np.bincount(rows, share[:, s], len(model.emit)) for s in range(share.shape[1])], 1)
-    return [share[:len(codes)].sum(0), moves, emissions, np.log(scales).sum()]
+    return [share[:len(codes)].sum(0), moves, emissions, np.log(scales, dtype=np.float64).sum()]
 
 
 def reestimate(counts: list[np.ndarray], usual: np.ndarray) -> Model:
@@ -130,12 +130,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train(codes: DataFrame, model: Model, usual: np.ndarray) -> tuple[Model, float]:
     """One Baum-Welch round over all texts, and their log likelihood before it."""
-    parameters = codes.sparkSession.sparkContext.broadcast(model)
+    # single precision is enough for shares that are scaled anew at every word
+    parameters = codes.sparkSession.sparkContext.broadcast(Model(*(p.astype(np.float32) for p in model)))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            texts = [np.frombuffer(c.as_py(), np.int32) for c in batch.column(0)]
+            # texts of like length take their steps together
+            texts = sorted((np.frombuffer(c.as_py(), np.int32) for c in batch.column(0)), key=len)
             parts = np.cumsum([len(t) for t in texts]) // TOGETHER
             for part in np.unique(parts):
                 found = expected_counts(parameters.value, [texts[n] for n in np.flatnonzero(parts == part)])
@@ -161,15 +163,31 @@ def fit(codes: DataFrame, model: Model, usual: np.ndarray) -> tuple[Model, list[
     return model, course
 
 
-class Classes:
-    """Classes of words: frequent ones by themselves, the end among them."""
+class Words(dict):
+    """Numbers of the remembered words; any other word has -1."""
 
-    def __init__(self, own: dict[bytes, int]):
-        self.own = own
+    def __missing__(self, word: bytes) -> int:
+        return -1
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        own = self.own
-        return np.array([own[w] if w in own else spelling(w) for w in words], np.int64)
+
+class Encoder:
+    """Looks up the words of many texts at once."""
+
+    def __init__(self, own: dict[bytes, int], known: dict[bytes, int]):
+        self.words = Words(zip(known, range(len(known)), strict=True))
+        # the last place is for words that are not remembered
+        self.classes = np.array([own[w] if w in own else spelling(w) for w in known] + [0], np.int64)
+        self.logs = np.log10(np.array([*known.values(), 1 - ADD]) + ADD)
+
+    def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+        """Classes and log counts of all words in a row, and where which words are not
+        remembered."""
+        flat = [w for text in texts for w in text]
+        numbers = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
+        others = [(at, flat[at]) for at in np.flatnonzero(numbers < 0).tolist()]
+        classes = self.classes[numbers]
+        classes[[at for at, _ in others]] = [spelling(w) for _, w in others]
+        return classes, self.logs[numbers], others
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -186,8 +204,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
     counts = stored(training.mapInArrow(_count, "word binary, count long").groupBy("word")
                     .agg(F.sum("count").alias("count")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("word").alias("v")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(REMEMBERED).toArrow()
-    known = dict(zip(top.column("word").to_pylist(), top.column("count").to_pylist(), strict=True))
+    top = highest(counts, "count", REMEMBERED).toArrow().to_pylist()
+    known = {r["word"]: r["count"] for r in sorted(top, key=lambda r: (-r["count"], r["word"]))}
+    if size.n:
+        known.setdefault(END, counts.where(F.length("word") == 0).first()["count"])
     own = {word: SPELLINGS + n for n, word in enumerate([END, *(w for w in list(known)[:OWN_EMISSION] if w != END)])}
 
     # what is left for each spelling class once the words of their own are taken out
@@ -205,18 +225,20 @@ def score_texts(documents: DataFrame) -> DataFrame:
         usual[number] += known.get(word, 0)
     usual /= usual.sum()
 
-    classes, words = spark.sparkContext.broadcast(own), spark.sparkContext.broadcast((own, known))
+    words = spark.sparkContext.broadcast((own, known))
     random = np.random.default_rng(7)
     emit = usual[:, None] * random.uniform(0.5, 1.5, (len(usual), STATES))
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.01) + np.eye(STATES) * (1 - 0.01 * STATES),
                   emit / emit.sum(0))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Classes(classes.value)
+        encoder = Encoder(*words.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([code.of(tokens(t.as_py())).astype(np.int32).tobytes() for t in batch.column(0)], pa.binary())],
-                ["codes"])
+            texts = [tokens(t.as_py()) for t in batch.column(0)]
+            classes = encoder.encode(texts)[0].astype(np.int32)
+            cuts = np.cumsum([len(t) for t in texts])[:-1]
+            yield pa.RecordBatch.from_arrays([pa.array([c.tobytes() for c in np.split(classes, cuts)], pa.binary())],
+                                             ["codes"])
 
     if size.n:
         model, _ = fit(stored(training.mapInArrow(encode, "codes binary"), "word-classes"), model, usual)
@@ -224,27 +246,22 @@ def score_texts(documents: DataFrame) -> DataFrame:
     final = spark.sparkContext.broadcast((model, beside, total))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = words.value
+        encoder = Encoder(*words.value)
         model, beside, total = final.value
-        code = Classes(own)
-        logs = {w: float(np.log10(n + ADD)) for w, n in known.items()}
         for batch in batches:
             texts = [tokens(t.as_py()) for t in batch.column(1)]
-            codes = [code.of(t) for t in texts]
-            scores = log_likelihoods(model, codes) if texts else np.empty(0)
-            sizes, sure, base, rare = [], [], [], []
-            for n, (text, classes_) in enumerate(zip(texts, codes, strict=True)):
-                found = np.array([logs.get(w, 0.0) for w in text])
-                unknown = [w for w in text if w not in logs]
-                shared = classes_ < SPELLINGS
-                scores[n] += found[shared].sum() - beside[classes_[shared]].sum()
-                sizes.append(len(text))
-                sure.append(len(text) - len(unknown))
-                base.append(found.sum() - total * len(text))
-                rare.append(unknown)
+            sizes = np.array([len(t) for t in texts])
+            starts = np.cumsum(sizes) - sizes
+            classes, logs, others = encoder.encode(texts)
+            rare: list[list[bytes]] = [[] for _ in texts]
+            for text, (_, word) in zip(np.searchsorted(starts, [at for at, _ in others], "right") - 1, others, strict=True):
+                rare[text].append(word)
+            # within its class, a word has the share that its count gives it
+            within = np.where(classes < SPELLINGS, logs - beside[np.minimum(classes, SPELLINGS - 1)], 0)
+            scores = log_likelihoods(model, np.split(classes, starts[1:])) + np.add.reduceat(within, starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sure, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
+                [batch.column(0), pa.array(sizes), pa.array(sizes - [len(r) for r in rare]),
+                 pa.array(np.add.reduceat(logs, starts) - total * sizes), pa.array(scores), pa.array(rare, pa.list_(pa.binary()))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     scored = stored(docs.dropDuplicates(["doc_id"]).mapInArrow(
