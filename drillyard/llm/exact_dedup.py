@@ -57,10 +57,10 @@ def without_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of copies, columns unchanged."""
     kept = group_copies(documents).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
     content = F.sha2(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), WHITE_SPACE, ""), 256)
-    rows = documents.withColumn("kept_content", content)
-    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                      & (F.col("kept_content") == F.col("text_sha256")), "left_semi")
-            .dropDuplicates(["doc_id", "kept_content"]).drop("kept_content"))
+    # as one struct, the document's own columns can have any names
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), content.alias("content"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("text_sha256")), "left_semi")
+            .dropDuplicates(["id", "content"]).select("document.*"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,14 +11,16 @@ averaged before one decoding of the whole stretch.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.llm.storage import stored
+from drillyard.llm.storage import sample_of, stored
 from drillyard.llm.tagger import Tagger
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -32,6 +34,7 @@ MARK = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 WINDOW, STRIDE, AROUND = 48, 24, 20
 EXAMPLES = 3000
+SHORTEST = 7  # characters of a span that only the tagger finds
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -57,7 +60,8 @@ def pattern_spans(text: str) -> list[Span]:
             free = found.end()
         at = text.find("@", max(free, at + 1))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             spans.append((m.start(), 1, m.end()))
     for kind, pattern, least, most in ((2, CARD, 14, 19), (3, PHONE, 10, 15)):
         for m in pattern.finditer(text):
@@ -110,9 +114,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column(0).to_pylist():
+            spans = pattern_spans(text or "")
+            starts = [span[0] for span in spans]
             for start, end in stretches(text or ""):
                 codes = character_codes(text[start:end])
-                tags = tags_of(start, end - start, pattern_spans(text[start:end]) and pattern_spans(text))
+                tags = tags_of(start, end - start, spans[bisect_left(starts, start):bisect_left(starts, end)])
                 rows += [(c.tolist(), t.tolist()) for c, t in zip(windows(codes)[0], windows(tags)[0], strict=True)]
         kind = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], kind) for n in (0, 1)], ["codes", "tags"])
@@ -123,8 +129,7 @@ def fit_tagger(documents: DataFrame, examples: int = EXAMPLES) -> Tagger | None:
     rows = stored(documents.select(F.col("text").cast("string"))
                   .where(F.col("text").rlike("[0-9@]")).mapInArrow(_examples, "codes array<long>, tags array<long>")
                   .withColumn("tagged", F.array_max("tags") > 0).distinct(), "tagged-windows")
-    chosen = [r for tagged in (True, False) for r in rows.where(F.col("tagged") == tagged)
-              .orderBy(F.xxhash64("codes", "tags")).limit(examples // 2).collect()]
+    chosen = [r for tagged in (True, False) for r in sample_of(rows.where(F.col("tagged") == tagged), examples // 2)]
     if not any(r.tagged for r in chosen):
         return None
     tagger = Tagger(128, 1 + 2 * len(KINDS))
@@ -132,6 +137,12 @@ def fit_tagger(documents: DataFrame, examples: int = EXAMPLES) -> Tagger | None:
     return tagger
 
 
+def beside(added: list[Span], spans: list[Span]) -> list[Span]:
+    """Those of the ``added`` spans that touch none of the sorted ``spans``."""
+    starts, reach = [s[0] for s in spans], [0, *accumulate((s[2] for s in spans), max)]
+    return [s for s in added if reach[bisect_left(starts, s[2])] <= s[0]]
+
+
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     """Spans that the tagger reads in each text."""
     places = [(n, *part) for n, text in enumerate(texts) for part in stretches(text)]
@@ -139,7 +150,8 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     for at in range(0, len(places), 2000):
         some = places[at:at + 2000]
         cut = [windows(character_codes(texts[n][a:b])) for n, a, b in some]
-        emitted = tagger.emissions(np.concatenate([w for w, _ in cut]))
+        rows = np.concatenate([w for w, _ in cut])
+        emitted = np.concatenate([tagger.emissions(rows[n:n + 4000]) for n in range(0, len(rows), 4000)])
         done = 0
         for (n, a, b), (rows, starts) in zip(some, cut, strict=True):
             total, seen = np.zeros((starts[-1] + WINDOW, emitted.shape[2])), np.zeros((starts[-1] + WINDOW, 1))
@@ -164,7 +176,8 @@ def _listed(spans: list[Span]) -> str:
 
 def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Each document's spans as kind:start:end in characters, by start: those of the
-    patterns, and all with what the tagger adds beside them.
+    patterns, and all with what the tagger adds beside them, if it has seven characters
+    or more.
 
     Null and empty texts have none. Repeated rows are kept. Only doc_id and text are
     read; an empty table gives no rows.
@@ -174,8 +187,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
             texts = [t.as_py() or "" for t in batch.column(1)]
             fixed = [pattern_spans(t) for t in texts]
             more = tagged_spans(tagger, texts) if tagger else [[] for _ in texts]
-            every = [spans + [s for s in added if s[2] - s[0] >= 7
-                              and all(s[2] <= a or b <= s[0] for a, _, b in spans)]
+            every = [spans + beside([s for s in added if s[2] - s[0] >= SHORTEST], spans)
                      for spans, added in zip(fixed, more, strict=True)]
             counts = [pa.array([sum(k == kind for _, k, _ in spans) for spans in fixed], pa.int64()) for kind in range(4)]
             yield pa.RecordBatch.from_arrays(

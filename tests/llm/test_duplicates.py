@@ -78,3 +78,9 @@ def test_no_documents(make_documents):
     assert exact_dedup.group_copies(empty).count() == 0
     assert similarity_join.link_documents(empty).count() == 0
     assert repeated_text.cut_repeats(empty).count() == 0
+
+
+def test_ordinary_text_has_many_anchors(varied_texts):
+    texts = [(t or "").encode() for t in varied_texts]
+    anchors = repeated_text.Stretches().find(texts)[0]
+    assert len(set(anchors.tolist())) > sum(map(len, texts)) / 100

@@ -2,8 +2,10 @@
 
 import re
 import textwrap
+import time
 
 import numpy as np
+import pyarrow as pa
 
 from drillyard.llm import decontamination, licenses, personal_data, toxicity, url_filter
 from drillyard.llm.tagger import Tagger
@@ -139,3 +141,31 @@ def test_tagger_slopes_and_learning():
         assert abs((loss() - before) / 1e-5 - slopes[name][place]) < 1e-2
     tagger.fit(codes, tags, steps=150)
     assert np.mean([tagger.decode(e) == t.tolist() for e, t in zip(tagger.emissions(codes), tags, strict=True)]) > 0.9
+
+
+def test_patterns_stay_quick_and_safe_on_any_text():
+    # made up for the test: endless digits, and a log file of 2 MB full of addresses
+    assert personal_data.pattern_spans("0" * 5000 + ".0.0.0") == [(0, 1, 5006)]
+    assert personal_data.pattern_spans("9" * 5000 + ".0.0.0") == []
+    log = "10.0.0.7 GET /rigs?page=12 by ed@rig.test in 34 ms\n" * 40_000
+    batch = pa.RecordBatch.from_arrays([pa.array([log])], ["text"])
+    started = time.monotonic()
+    [found] = personal_data._examples(iter([batch]))
+    assert found.num_rows > 50_000 and time.monotonic() - started < 60
+
+
+def test_added_spans_keep_clear_of_patterns():
+    spans = [(5, 0, 30), (10, 1, 12), (40, 2, 60)]
+    added = [(0, 0, 5), (0, 0, 6), (15, 0, 20), (30, 0, 40), (29, 0, 31), (59, 0, 70), (60, 0, 70)]
+    assert personal_data.beside(added, spans) == [
+        s for s in added if all(s[2] <= a or b <= s[0] for a, _, b in spans)] == [(0, 0, 5), (30, 0, 40), (60, 0, 70)]
+
+
+def test_tagger_finds_most_spans_of_held_out_texts(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tagger = personal_data.fit_tagger(documents.where("doc_id % 2 = 0"))
+    texts = [r.text for r in documents.where("doc_id % 2 = 1").collect()]
+    found = personal_data.tagged_spans(tagger, texts)
+    expected = {(n, *span) for n, text in enumerate(texts) for span in personal_data.pattern_spans(text)}
+    caught = expected & {(n, *span) for n, spans in enumerate(found) for span in spans}
+    assert len(caught) > 0.5 * len(expected) > 10  # learned from a few dozen examples
