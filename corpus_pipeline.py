@@ -3,6 +3,10 @@
 Toxic documents go, then exact copies, then near-duplicates, then documents that
 hold benchmark passages; what is left is packed. Each stage is written as
 Parquet and read again, so that a lost executor costs at most one stage.
+
+Null texts count as empty; all empty texts are copies of each other. A row that
+repeats another goes with the exact copies. Documents may have any further columns,
+which the filters pass on. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from drillyard.llm.storage import stored
 def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``chosen``, columns unchanged."""
     ids = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    rows = docs.select(F.struct("*").alias("document"))
+    return rows.join(ids, F.col("document.doc_id").eqNullSafe(F.col("chosen_id")), "left_semi").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
