@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillyard.llm.bit_field import BITS, field_of, may_hold
 from drillyard.llm.storage import stored
 
 SPAN, GRAM = 50, 26
 CHUNK = 250_000  # bytes of text looked at together
-FILTER_BITS = 26
 BROADCAST_ROWS = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -88,16 +88,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors of some documents together: 1 where one document holds it, else 2."""
     split = Stretches()
-    for ids, texts in _chunks(batches):
+    for _, texts in _chunks(batches):
         anchors, owner, *_ = split.find(texts)
-        docs = np.array(ids, np.int64)[owner] if len(owner) else owner
-        order = np.lexsort((docs, anchors))
-        anchors, docs = anchors[order], docs[order]
+        order = np.lexsort((owner, anchors))
+        anchors, owner = anchors[order], owner[order]
         new = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)])
         last = np.concatenate([new[1:], [len(anchors)]])[:len(new)] - 1
-        yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), pa.array(docs[new]),
-                                          pa.array(docs[last])], ["anchor", "low", "high"])
+        yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)),
+                                          pa.array(1 + (owner[new] != owner[last]).astype(np.int64))],
+                                         ["anchor", "documents"])
 
 
 def _earliest(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,23 +183,32 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "end"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ranges as few as they can be, in order."""
     for batch in batches:
-        rows = []
-        for doc_id, text, copy, spans in zip(batch.column(0).to_pylist(), batch.column(1),
-                                             batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            data = (text.as_py() or "").encode()
-            if copy and len(data) >= SPAN:
-                spans = [{"first": 0, "end": len(data)}]
+        found = []
+        for spans in batch.column(1).to_pylist():
             merged: list[list[int]] = []
-            for first, end in sorted((s["first"], s["end"]) for s in spans or ()):
+            for first, end in sorted((s["first"], s["end"]) for s in spans):
                 if merged and first <= merged[-1][1]:
                     merged[-1][1] = max(end, merged[-1][1])
                 else:
                     merged.append([first, end])
-            edges = [0, *(e for span in merged for e in span), len(data)]
+            found.append(merged)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.list_(pa.int64())))],
+                                         ["doc_id", "spans"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for doc_id, text, copy, spans in zip(batch.column(0).to_pylist(), batch.column(1),
+                                             batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            data = (text.as_py() or "").encode()
+            removed = [[0, len(data)]] if copy and len(data) >= SPAN else spans or []
+            edges = [0, *(e for span in removed for e in span), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            rows.append((doc_id, len(data), len(data) - len(kept), merged, sha256(kept).hexdigest()))
+            rows.append((doc_id, len(data), len(data) - len(kept), removed, sha256(kept).hexdigest()))
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.string()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -223,24 +233,18 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     # whole copies only repeat their first document, so the search leaves them out
     small = copies.count() <= BROADCAST_ROWS
     texts = docs.join(F.broadcast(copies) if small else copies, "doc_id", "left_anti")
-    shared = (texts.mapInArrow(_anchors, "anchor long, low long, high long")
-              .groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high"))
-    # which anchors occur in several documents, as a bit field of fixed size: it may let
-    # others pass, but never loses one
-    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = (shared.groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))"))
-                  .alias("bits")).toArrow())
-    bits = np.zeros(2 ** (FILTER_BITS - 6), np.uint64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    known = spark.sparkContext.broadcast(bits)
+    shared = (texts.mapInArrow(_anchors, "anchor long, documents long")
+              .groupBy("anchor").agg(F.sum("documents").alias("documents")).where("documents > 1"))
+    # which anchors occur in several documents; being the smallest hashes around, they
+    # differ in their low bits only
+    known = spark.sparkContext.broadcast(field_of(
+        shared.select(F.shiftleft("anchor", 64 - BITS).alias("hash")), "hash"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, field = Stretches(), known.value
         for ids, found in _chunks(batches):
             anchors, owner, first, end = split.find(found)
-            spot = anchors >> np.uint64(64 - FILTER_BITS)
-            chosen = np.flatnonzero((field[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63))) & np.uint64(1))
+            chosen = np.flatnonzero(may_hold(field, anchors << np.uint64(64 - BITS)))
             own, a, b = owner[chosen].tolist(), first[chosen].tolist(), end[chosen].tolist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors[chosen].view(np.int64)), pa.array([ids[i] for i in own], pa.int64()),
@@ -248,12 +252,16 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
                 ["anchor", "doc_id", "first", "stretch"])
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spans = (texts.mapInArrow(stretches, "anchor long, doc_id long, first long, stretch binary")
-             .repartition(n, "anchor").sortWithinPartitions("anchor", "doc_id")
-             .mapInArrow(_later_copies, "doc_id long, first long, end long")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+    spans = stored(texts.mapInArrow(stretches, "anchor long, doc_id long, first long, stretch binary")
+                   .repartition(n, "anchor").sortWithinPartitions("anchor", "doc_id")
+                   .mapInArrow(_later_copies, "doc_id long, first long, end long")
+                   .groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+                   .mapInArrow(_merge, "doc_id long, spans array<array<long>>"), "repeated-ranges")
     marks = spans.select("doc_id", F.lit(False).alias("copy"), "spans").union(
-        copies.select("doc_id", F.lit(True), F.lit(None).cast("array<struct<first:bigint,end:bigint>>")))
+        copies.select("doc_id", F.lit(True), F.lit(None).cast("array<array<bigint>>")))
+    size = marks.agg(F.coalesce(F.sum(1 + F.greatest(F.size("spans"), F.lit(0))), F.lit(0))).first()[0]
+    if size <= BROADCAST_ROWS:  # beyond that the join shuffles the texts
+        marks = F.broadcast(marks)
     return docs.join(marks, "doc_id", "left").select("doc_id", "text", "copy", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, removed array<array<long>>, kept_sha256 string"
     ).dropDuplicates(["doc_id"])
