@@ -13,7 +13,9 @@ because Jaccard distances obey the triangle inequality.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from drillyard.functions.ordering import top_n_per_key
 from drillyard.llm.components import components
 from drillyard.llm.storage import highest, stored
 
 WIDTH = 5
 TENTHS = 8  # sets link from a Jaccard similarity of 0.8
 FREQUENT = 2**17  # so many of the most frequent shingles are ordered by frequency
+GUIDES = 32  # members of a list's largest component that all others are compared with first
 BROADCAST_ROWS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -177,6 +181,35 @@ def _can_link(size: Column | str, position: Column | str, other: Column | str, o
             & ((10 + TENTHS) * shared >= TENTHS * (size + other)))
 
 
+def _open_lists(entries: DataFrame, compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lists that still hold several components: the entries outside the largest one of
+    their list, and all entries.
+
+    Within a list, only those outside need comparing, with all others.
+    """
+    known = components(compared.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
+    placed = stored(entries.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")),
+                    "placed-entries")
+    largest = (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("sets"))
+               .groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("top"),
+                                       F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("shingle", F.col("top.component").alias("largest")))
+    members = placed.join(largest, "shingle")
+    return members.where("component <> largest"), members
+
+
+def _meeting(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Pairs (a, b) of entries of one list that may link by all that is known of them."""
+    x, y = left.alias("x"), right.alias("y")
+    same = reduce(and_, (F.col(f"x.{c}") == F.col(f"y.{c}") for c in on))
+    return (x.join(y, same & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("x.guide") != F.col("y.guide"))
+                      | (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - TENTHS / 10 + 1e-9))
+                   & _can_link("x.size", "x.position", "y.size", "y.position"))
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+            .distinct())
+
+
 def link_documents(documents: DataFrame) -> DataFrame:
     """Each document's number of shingles and the smallest doc_id it is linked to,
     directly or through others.
@@ -196,33 +229,22 @@ def link_documents(documents: DataFrame) -> DataFrame:
     led = lists.where((F.col("set_id") != F.col("leader"))
                       & _can_link("size", "position", "leader_size", "leader_position"))
     first = compare_sets(documents, sets, led.groupBy(F.col("set_id").alias("a")).agg(F.min("leader").alias("b")))
-    known = components(first.where("linked").select("a", "b"))
     answers = first.select(F.col("a").alias("set_id"), F.col("b").alias("guide"), "distance")
-    entries = (lists.select("shingle", "set_id", "size", "position").distinct().join(answers, "set_id", "left")
-               .join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id"))
-               .withColumn("guide", F.coalesce("guide", "set_id"))
-               .withColumn("distance", F.coalesce("distance", F.lit(0.0)))
-               .withColumn("block", F.floor(F.log("size") / F.log(F.lit(10 / TENTHS))).cast("int")))
-    entries = stored(entries, "list-entries")
-    # within a list, the sets of its largest component need comparing with the others only
-    largest = (entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("sets"))
-               .groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("top"),
-                                       F.count(F.lit(1)).alias("components"))
-               .where("components > 1").select("shingle", F.col("top.component").alias("largest")))
-    open_lists = entries.join(largest, "shingle")
-    others = (open_lists.where("component <> largest")
-              .withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1))))
-    x, y = others.alias("x"), open_lists.alias("y")
-    pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & ((F.col("x.guide") != F.col("y.guide"))
-                       | (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - TENTHS / 10 + 1e-9))
-                    & _can_link("x.size", "x.position", "y.size", "y.position"))
-             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-             .distinct())
-    second = compare_sets(documents, sets, pairs)
-    joined = components(first.union(second).where("linked").select("a", "b"))
+    entries = stored(lists.select("shingle", "set_id", "size", "position").distinct().join(answers, "set_id", "left")
+                     .withColumn("guide", F.coalesce("guide", "set_id"))
+                     .withColumn("distance", F.coalesce("distance", F.lit(0.0)))
+                     .withColumn("block", F.floor(F.log("size") / F.log(F.lit(10 / TENTHS))).cast("int")), "list-entries")
+    others, members = _open_lists(entries, first)
+    # a few members of a large component link most of those still beside it, so that
+    # hardly any large list is left in which all must meet all
+    few = top_n_per_key(members.where("component = largest"), ["shingle"], [F.col("set_id")], GUIDES)
+    second = compare_sets(documents, sets, _meeting(others, few, ["shingle"]))
+    answered = first.union(second)
+    others, members = _open_lists(entries, answered)
+    others = others.withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
+    third = compare_sets(documents, sets, _meeting(others, members, ["shingle", "block"])
+                         .join(second.select("a", "b"), ["a", "b"], "left_anti"))
+    joined = components(answered.union(third).where("linked").select("a", "b"))
     members = (sets.select("doc_id", "size", "set_id").distinct()
                .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
