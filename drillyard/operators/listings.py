@@ -77,13 +77,16 @@ def list_maintenance(schedules: DataFrame, logs: DataFrame, assets: DataFrame,
     return out.withColumn("page", page_of(F.col("position"), limit)).drop("_urgency")
 
 
+def schedules_to_alert(schedules: DataFrame, as_of) -> DataFrame:
+    """Open schedules due by ``as_of`` plus their alert window, late ones included."""
+    return schedules.where(is_open(F.col("status")) & (
+        F.col("next_due_date") <= F.date_add(as_date(as_of), F.col("alert_days"))))
+
+
 def maintenance_alert_rows(schedules: DataFrame, assets: DataFrame, rigs: DataFrame,
                            as_of) -> DataFrame:
-    """Open schedules due by ``as_of`` plus their alert window, late ones included."""
     day = as_date(as_of)
-    s = schedules.where(is_open(F.col("status"))
-                        & (F.col("next_due_date") <= F.date_add(day, F.col("alert_days"))))
-    v = maintenance_view(s, assets, rigs, as_of)
+    v = maintenance_view(schedules_to_alert(schedules, as_of), assets, rigs, as_of)
     return v.withColumn("alert_type", F.when(F.col("next_due_date") < day, "Overdue")
                         .otherwise("Due Soon"))
 
@@ -100,9 +103,9 @@ def upcoming_maintenance(schedules: DataFrame, assets: DataFrame, rigs: DataFram
                          as_of, n: int = 10) -> DataFrame:
     """The ``n`` earliest-due alerts, ranked 1..n (a top-k, not a full sort)."""
     order = [F.col("next_due_date"), F.col("pm_id"), F.col("id")]
-    top = maintenance_alert_rows(schedules, assets, rigs, as_of).orderBy(*order).limit(n)
-    # at most n rows reach this window
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    top = schedules_to_alert(schedules, as_of).orderBy(*order).limit(n)
+    # at most n rows reach the joins and this window
+    ranked = maintenance_alert_rows(top, assets, rigs, as_of).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("pm_id", "task_name", "priority", "next_due_date", "days_until_due",
                          "asset_name", "asset_code", "rig_name", "alert_type", "rank")
 

@@ -71,3 +71,14 @@ def test_descendants_cross_assets_and_end_on_cycles(spark):
     got = {r.id: r.root_seq for r in deletes.descendants(items, seeds).collect()}
     assert got == {"r1": 9, "c1": 5, "c2": 9, "c3": 9, "g1": 9, "g2": 9, "f1": 5, "f2": 5,
                    "y2": 3, "y1": 3, "y3": 3}
+
+
+def test_deep_chains_take_few_rounds(spark, monkeypatch):
+    chain = spark.range(1000).selectExpr("cast(id as string) id", "if(id = 0, null, cast(id - 1 as string)) parent_id")
+    ring = spark.createDataFrame([("x", "z"), ("y", "x"), ("z", "y")], "id string, parent_id string")
+    seeds = spark.createDataFrame([("10", 5), ("500", 3), ("700", 9), ("y", 4)], "id string, root_seq long")
+    rounds, checkpoint = [], type(chain).checkpoint
+    monkeypatch.setattr(type(chain), "checkpoint", lambda self: rounds.append(1) or checkpoint(self))
+    found = {r.id: r.root_seq for r in deletes.descendants(chain.union(ring), seeds).collect()}
+    assert found == {str(n): 5 if n < 500 else 3 for n in range(10, 1000)} | dict.fromkeys("xyz", 4)
+    assert len(rounds) < 25
