@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drillyard.session import checkpoint_root
 from drillyard.sources.tables import ENUMS, STATE_TABLES
 
 # Columns that may never be null, per table.
@@ -120,21 +121,41 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all([constraint_violations(t, tables[t]) for t in STATE_TABLES]).distinct()
 
 
+def _held_keys(name: str, rows: DataFrame) -> DataFrame:
+    """``(table_name, column_name, value)`` of every id and business key."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in ["id"] + UNIQUE_KEYS.get(name, [])])
+    return (rows.select(F.lit(name).alias("table_name"), F.explode(pairs).alias("_p"))
+            .select("table_name", "_p.column_name", "_p.value").where(F.col("value").isNotNull()))
+
+
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
+
+
 def unique_clashes(name: str, df: DataFrame) -> DataFrame:
     """Values of id and business keys held by two or more distinct rows."""
-    cols = ["id"] + UNIQUE_KEYS.get(name, [])
-    rows = df.dropDuplicates()
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(c).cast("string").alias("value")) for c in cols])
-    held = rows.select(F.explode(pairs).alias("_p")).select("_p.column_name", "_p.value")
-    return (held.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("holders"))
-            .where(F.col("holders") > 1)
-            .select(F.lit(name).alias("table_name"), "column_name", "value", "holders"))
+    return _repeated(_held_keys(name, df.dropDuplicates()))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union_all([unique_clashes(t, tables[t]) for t in STATE_TABLES])
+    """``unique_clashes`` of all state tables.
+
+    Keys alone are counted first. Only rows whose keys repeat, which copies of a row do
+    as well, are then compared whole.
+    """
+    checkpoint_root(tables[STATE_TABLES[0]].sparkSession)
+    suspects = _repeated(_union_all([_held_keys(t, tables[t]) for t in STATE_TABLES])).checkpoint()
+    found = suspects.select("table_name", "column_name").distinct().collect()  # one row a column at most
+    suspicious = {t: [r.column_name for r in found if r.table_name == t] for t in STATE_TABLES}
+    clashes = []
+    for name, columns in suspicious.items():
+        parts = [tables[name].join(
+            suspects.where((F.col("table_name") == name) & (F.col("column_name") == c)).select(F.col("value").alias("_v")),
+            F.col(c).cast("string") == F.col("_v"), "left_semi") for c in columns]
+        clashes.append(unique_clashes(name, _union_all(parts)) if parts else suspects.where(F.lit(False)))
+    return _union_all(clashes)
 
 
 def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
