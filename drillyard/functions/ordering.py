@@ -114,3 +114,22 @@ def position_within(df: DataFrame, keys: list[str], order: list[Column],
     out = tagged.join(runs, [*keys, "_part"]).withColumn(
         name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long"))
     return out.drop("_part", "_row", "_first", "_offset")
+
+
+def value_before(df: DataFrame, keys: list[str], order: list[Column], columns: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``{column}_before``: the last value that is not null in the earlier rows of
+    the key, in ``order`` (a total order per key).
+
+    Rows are spread as in ``position_within``. Each range hands its last values on to
+    the later ranges of the same key, in a table of one row per key and range.
+    """
+    tagged = _tagged(df, [F.col(k).asc() for k in keys] + order, partitions)
+    last = tagged.groupBy(*keys, "_part").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_row"))).alias(c) for c in columns])
+    ranges = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = last.select(*keys, "_part", *[F.last(c, True).over(ranges).alias(f"_{c}_handed") for c in columns])
+    rows = Window.partitionBy(*keys, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.select("*", *[F.last(c, True).over(rows).alias(f"_{c}_within") for c in columns])
+    return within.join(handed, [*keys, "_part"]).select(*df.columns, *[
+        F.coalesce(f"_{c}_within", f"_{c}_handed").alias(f"{c}_before") for c in columns])

@@ -36,7 +36,7 @@ def asset_lifecycle_costs(assets: DataFrame, schedules: DataFrame, logs: DataFra
                     total.cast(COST_SUM).alias("total_cost"))
 
 
-def _rig_of_schedule(schedules: DataFrame, assets: DataFrame, rigs: DataFrame) -> DataFrame:
+def rig_of_schedule(schedules: DataFrame, assets: DataFrame, rigs: DataFrame) -> DataFrame:
     """Schedules whose asset is on an existing rig, with ``id`` and ``rig_id`` of that rig."""
     a = assets.select(F.col("id").alias("asset_id"), F.col("rig_id").alias("id"))
     return schedules.join(a, "asset_id").join(rigs.select("id", "rig_id"), "id")
@@ -55,7 +55,7 @@ def maintenance_compliance(logs: DataFrame, schedules: DataFrame, assets: DataFr
     before = done.select("schedule_id", (F.col("n") + 1).alias("n"), F.col("completion_date").alias("_last"),
                          F.col("next_due_date").alias("_due"))
     done = done.select("schedule_id", "n", "completion_date").join(before, ["schedule_id", "n"], "left")
-    on = _rig_of_schedule(schedules.select(F.col("id").alias("schedule_id"), "asset_id", "frequency_days"),
+    on = rig_of_schedule(schedules.select(F.col("id").alias("schedule_id"), "asset_id", "frequency_days"),
                           assets, rigs)
     due = F.coalesce("_due", F.date_add("_last", F.col("frequency_days")))
     return (done.join(on, "schedule_id")
@@ -85,7 +85,7 @@ def maintenance_forecast(schedules: DataFrame, assets: DataFrame, rigs: DataFram
         often = F.floor(F.datediff(last, "_first") / F.col("frequency_days")) + 1
         return F.when(last < F.col("_first"), 0).when(F.col("frequency_days") >= 1, often).otherwise(1)
 
-    s = _rig_of_schedule(s.select("asset_id", "_first", "frequency_days", "estimated_hours", "estimated_cost"),
+    s = rig_of_schedule(s.select("asset_id", "_first", "frequency_days", "estimated_hours", "estimated_cost"),
                          assets, rigs).withColumn("month", _months(F.col("_first"), end))
     tasks = times_until(F.least(F.last_day("month"), end)) - times_until(F.date_sub("month", 1))
     s = s.withColumn("_tasks", tasks.cast("int")).where("_tasks > 0")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillyard.functions.predicates import DEFAULT_AS_OF, as_date
-from drillyard.operators import planning
+from drillyard.operators import asset_versions as versions
+from drillyard.operators import planning, rig_planning, transfer_reviews
 from drillyard.operators.entity_changes import full_rows
 from drillyard.plans.workflow_jobs import TransferBatch
 from drillyard.session import ensure_utc, new_output_dir
@@ -59,3 +60,34 @@ def transfer_cycle_times(spark: SparkSession, base: str, out_dir: str | None = N
     recent = batch.events.withColumnRenamed("_tid", "id").join(codes, "id").select(*decisions.columns)
     return planning.transfer_cycle_times(
         requests.union(batch.created.select(*requests.columns)), decisions.union(recent))
+
+
+def asset_versions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Dated versions of every asset, written as a table for reads as of a past moment."""
+    f = _fleet(spark, base)
+    path = write_table(versions.asset_versions(f.asset_history, f.transfers),
+                       f"{out_dir or new_output_dir(spark, 'asset-versions')}/asset_versions")
+    return spark.read.parquet(path)
+
+
+def open_transfer_review(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    f = _fleet(spark, base)
+    return transfer_reviews.open_transfer_review(f.transfers, f.assets, f.contracts, f.maintenance_schedules, as_of)
+
+
+def transfer_audit(spark: SparkSession, base: str) -> DataFrame:
+    f = _fleet(spark, base)
+    return transfer_reviews.transfer_audit(f.transfers, f.transfer_calls)
+
+
+def rig_availability(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    f = _fleet(spark, base)
+    return rig_planning.rig_availability(f.rigs, f.contracts, as_of)
+
+
+def maintenance_visits(spark: SparkSession, base: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The visits of every rig; each task is written with the day of its visit."""
+    f = _fleet(spark, base)
+    planned = rig_planning.visit_dates(f.maintenance_schedules, f.assets, f.rigs, as_of)
+    path = write_table(planned, f"{out_dir or new_output_dir(spark, 'maintenance-visits')}/planned_tasks")
+    return rig_planning.maintenance_visits(spark.read.parquet(path))

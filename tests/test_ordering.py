@@ -50,3 +50,15 @@ def test_positions_are_exact_beyond_the_range_sample(spark):
     got = global_position(df, [F.col("v"), F.col("id")], partitions=6)
     bad = got.where(F.col("position") != F.col("v") + 1).count()
     assert bad == 0 and got.count() == n
+
+
+def test_value_before_crosses_ranges_of_a_large_key(spark):
+    from drillyard.functions.ordering import value_before
+    rnd = random.Random(5)
+    rows = [(rnd.choice("aaaaab"), n, rnd.choice([None, None, None, n])) for n in range(400)]
+    df = spark.createDataFrame(rows, "k string, n int, v int")
+    last, expected = {}, set()
+    for k, n, v in rows:
+        expected.add((k, n, v, last.get(k)))
+        last[k] = last.get(k) if v is None else v
+    assert {tuple(r) for r in value_before(df, ["k"], [F.col("n").asc()], ["v"], partitions=9).collect()} == expected
