@@ -56,7 +56,7 @@ def maintenance_compliance(logs: DataFrame, schedules: DataFrame, assets: DataFr
                          F.col("next_due_date").alias("_due"))
     done = done.select("schedule_id", "n", "completion_date").join(before, ["schedule_id", "n"], "left")
     on = rig_of_schedule(schedules.select(F.col("id").alias("schedule_id"), "asset_id", "frequency_days"),
-                          assets, rigs)
+                         assets, rigs)
     due = F.coalesce("_due", F.date_add("_last", F.col("frequency_days")))
     return (done.join(on, "schedule_id")
             .groupBy("id", "rig_id", F.trunc("completion_date", "month").alias("month"))
@@ -86,7 +86,7 @@ def maintenance_forecast(schedules: DataFrame, assets: DataFrame, rigs: DataFram
         return F.when(last < F.col("_first"), 0).when(F.col("frequency_days") >= 1, often).otherwise(1)
 
     s = rig_of_schedule(s.select("asset_id", "_first", "frequency_days", "estimated_hours", "estimated_cost"),
-                         assets, rigs).withColumn("month", _months(F.col("_first"), end))
+                        assets, rigs).withColumn("month", _months(F.col("_first"), end))
     tasks = times_until(F.least(F.last_day("month"), end)) - times_until(F.date_sub("month", 1))
     s = s.withColumn("_tasks", tasks.cast("int")).where("_tasks > 0")
 
