@@ -51,6 +51,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
+def _id_of(shingle_set: np.ndarray) -> int:
+    return int.from_bytes(blake2b(shingle_set.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column(0)]
@@ -82,7 +86,7 @@ def index_sets(documents: DataFrame) -> DataFrame:
             ids, sizes, rare = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py())
-                own = int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+                own = _id_of(found)
                 if own not in seen and len(found):
                     seen.add(own)
                     at = np.searchsorted(frequent, found)
@@ -138,36 +142,46 @@ def _in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, right = None, np.empty(0, np.uint64)
+    last, right, right_id = None, np.empty(0, np.uint64), 0
     for batch in batches:
-        distances, linked = [], []
-        for b, left_text, right_text in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
-            if b != last:  # rows come by their second set
-                last, right = b, shingles(right_text.as_py())
+        rows = []
+        for a, b, left_text, right_text in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:],
+                                               strict=True):
+            if (b, right_text) != last:  # rows come by their second set
+                last, right = (b, right_text), shingles(right_text.as_py())
+                right_id = _id_of(right)
             left = shingles(left_text.as_py())
+            if right_id != b or _id_of(left) != a:
+                continue  # another text under the same doc_id
             both = len(np.intersect1d(left, right, assume_unique=True))
             either = len(left) + len(right) - both
-            distances.append(1 - both / either)
-            linked.append(10 * both >= TENTHS * either)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(distances, pa.float64()),
-                                          pa.array(linked, pa.bool_())], ["a", "b", "distance", "linked"])
+            rows.append((a, b, 1 - both / either, 10 * both >= TENTHS * either))
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()), strict=True)],
+            ["a", "b", "distance", "linked"])
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for broadcast if they are few enough; otherwise joins shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def compare_sets(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def compare_sets(documents: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
     """Exact Jaccard distance of each pair (a, b) of set ids.
 
-    Texts travel, not their shingles, which take several times the room.
+    ``holders`` has a document of each set. Texts travel, not their shingles, which
+    take several times the room, and each goes straight to where its pair is compared.
     """
-    pairs = stored(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    chosen = stored(sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("of_doc")),
-                    "compared-sets")
-    if chosen.count() <= BROADCAST_ROWS:  # beyond that the join shuffles the texts
-        chosen = F.broadcast(chosen)
-    texts = (documents.select(F.col("doc_id").cast("long").alias("of_doc"), F.col("text").cast("string"))
-             .join(chosen, "of_doc"))
-    left, right = (texts.select(F.col("set_id").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab")
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
+    holders = _small(holders)
+    of_a, of_b = (holders.select(F.col("set_id").alias(side), F.col("of_doc").alias(f"{side}_doc"))
+                  for side in "ab")
+    pairs = stored(pairs.join(of_a, "a").join(of_b, "b"), "candidate-pairs")
+    texts = documents.select(F.col("doc_id").cast("long").alias("of_doc"), F.col("text").cast("string"))
+    left = texts.join(_small(pairs.select(F.col("a_doc").alias("of_doc"), "a", "b")), "of_doc")
+    right = texts.join(_small(pairs.select(F.col("b_doc").alias("of_doc"), "b").distinct()), "of_doc")
+    both = (left.select("a", "b", F.col("text").alias("a_text"))
+            .join(right.select("b", F.col("text").alias("b_text")), "b").select("a", "b", "a_text", "b_text"))
     # a document given twice is compared twice
     return stored(both.mapInArrow(_compare, "a long, b long, distance double, linked boolean").distinct(), "compared")
 
@@ -216,7 +230,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets are linked. Null texts and texts without words have
     no shingles and are linked with nothing. Rows that repeat a document give one
-    row. Only doc_id and text are read; an empty table gives no rows.
+    row. A text found only under null doc_ids is linked with equal sets alone. Only
+    doc_id and text are read; an empty table gives no rows.
     """
     sets = stored(index_sets(documents), "shingle-sets")
     listed = (sets.where("rare is not null").select("set_id", "size", F.posexplode("rare").alias("position", "shingle"))
@@ -228,7 +243,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     # sizes and places in the lists rule out most leaders before any text is read
     led = lists.where((F.col("set_id") != F.col("leader"))
                       & _can_link("size", "position", "leader_size", "leader_position"))
-    first = compare_sets(documents, sets, led.groupBy(F.col("set_id").alias("a")).agg(F.min("leader").alias("b")))
+    holders = stored(sets.groupBy("set_id").agg(F.min("doc_id").alias("of_doc"))
+                     .join(lists.select("set_id"), "set_id", "left_semi"), "set-holders")
+    first = compare_sets(documents, holders, led.groupBy(F.col("set_id").alias("a")).agg(F.min("leader").alias("b")))
     answers = first.select(F.col("a").alias("set_id"), F.col("b").alias("guide"), "distance")
     entries = stored(lists.select("shingle", "set_id", "size", "position").distinct().join(answers, "set_id", "left")
                      .withColumn("guide", F.coalesce("guide", "set_id"))
@@ -238,11 +255,11 @@ def link_documents(documents: DataFrame) -> DataFrame:
     # a few members of a large component link most of those still beside it, so that
     # hardly any large list is left in which all must meet all
     few = top_n_per_key(members.where("component = largest"), ["shingle"], [F.col("set_id")], GUIDES)
-    second = compare_sets(documents, sets, _meeting(others, few, ["shingle"]))
+    second = compare_sets(documents, holders, _meeting(others, few, ["shingle"]))
     answered = first.union(second)
     others, members = _open_lists(entries, answered)
     others = others.withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
-    third = compare_sets(documents, sets, _meeting(others, members, ["shingle", "block"])
+    third = compare_sets(documents, holders, _meeting(others, members, ["shingle", "block"])
                          .join(second.select("a", "b"), ["a", "b"], "left_anti"))
     joined = components(answered.union(third).where("linked").select("a", "b"))
     members = (sets.select("doc_id", "size", "set_id").distinct()

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from drillyard.llm import exact_dedup, repeated_text, similarity_join
+from drillyard.llm.components import components
 
 WHITE = dict.fromkeys(map(ord, " \t\n\x0b\x0c\r"))
 
@@ -52,6 +53,27 @@ def test_links_match_brute_force(make_documents, varied_texts):
     assert {tuple(r) for r in found} == {(n, len(s), root(n)) for n, s in enumerate(sets)}
 
 
+def test_different_texts_with_one_id_keep_their_own_links(spark):
+    words = [f"w{n}" for n in range(60)]
+    near, far = " ".join(words), " ".join(reversed(words))
+    docs = spark.createDataFrame([(1, near), (1, far), (2, near + " end"), (3, far + " end"), (4, "end " + near)],
+                                 "doc_id long, text string")
+    found = {tuple(r) for r in similarity_join.link_documents(docs).collect()}
+    assert found == {(1, 56, 1), (2, 57, 1), (3, 57, 1), (4, 57, 1)}
+    apart = docs.where("doc_id <> 1").union(docs.where("doc_id = 1").selectExpr("0", "'other'"))
+    assert {tuple(r) for r in similarity_join.link_documents(apart).collect()} == {
+        (0, 1, 0), (2, 57, 2), (3, 57, 3), (4, 57, 2)}
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(n, n + 1) for n in range(100, 140)]
+    star = [(7, n) for n in range(8, 30)] + [(3, 29)]
+    ring = [(50, 52), (52, 51), (51, 50), (51, 51)]
+    found = components(spark.createDataFrame(chain + star + ring, "a long, b long")).collect()
+    expected = {(n, 100) for n in range(100, 141)} | {(n, 3) for n in [3, *range(7, 30)]} | {(n, 50) for n in (50, 51, 52)}
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_shingles_of_short_texts():
     assert len(similarity_join.shingles(None)) == len(similarity_join.shingles(" \n")) == 0
     assert len(similarity_join.shingles("a b")) == 1
