@@ -58,3 +58,17 @@ def test_the_last_windows_are_written_when_the_log_ends(spark, folders):
     rate_limits.start_monitor(spark, landing, out, checkpoint, limits)
     assert sorted((r.window_start, r.calls) for r in rate_limits.breaches(spark, out).collect()) == [
         (ts(15, 9), 4), (ts(15, 12), 3)]
+
+
+def _week_of(spark, landing, calls):
+    for at in range(7):
+        _land(spark, landing, [c | {"seq": c["seq"] + 10 * at} for c in calls])
+
+
+def test_transfer_files_that_landed_together_are_one_batch(spark, folders, tmp_path):
+    landing, out, checkpoint = folders
+    tables = {n: table(spark, n, []) for n in ("assets", "rigs", "companies", "users", "transfers")}
+    _week_of(spark, landing, _decisions(EARLY))
+    transfer_states.start_transfer_states(spark, landing, tables, out, checkpoint)
+    # one batch of calls, and one without any that moves event time on
+    assert len([f for f in (tmp_path / "checkpoint/states/commits").iterdir() if f.name.isdigit()]) <= 2
