@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from drillyard.streaming import rate_limits, transfer_states
+from drillyard.streaming import completions, rate_limits, transfer_states
 from drillyard.streaming.call_log import close_log
 from tests.builders import call, table, ts, user
 
@@ -72,3 +72,12 @@ def test_transfer_files_that_landed_together_are_one_batch(spark, folders, tmp_p
     transfer_states.start_transfer_states(spark, landing, tables, out, checkpoint)
     # one batch of calls, and one without any that moves event time on
     assert len([f for f in (tmp_path / "checkpoint/states/commits").iterdir() if f.name.isdigit()]) <= 2
+
+
+def test_completion_files_that_landed_together_are_one_batch(spark, folders, tmp_path):
+    landing, out, checkpoint = folders
+    _week_of(spark, landing, [call(1, "POST", "/api/maintenance/PM-1/complete", "nobody", "{}")])
+    completions.start_completion_upserts(spark, landing, table(spark, "users", []), table(
+        spark, "maintenance_schedules", []), out, checkpoint)
+    assert len([f for f in (tmp_path / "checkpoint/rejects/commits").iterdir() if f.name.isdigit()]) == 1
+    assert spark.read.parquet(f"{out}/rejects").count() == 7
