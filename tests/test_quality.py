@@ -58,3 +58,13 @@ def test_quarantine_reasons(spark):
     got = sorted(tuple(r) for r in quality.quarantine(tables).collect())
     assert got == [("companies", "c1", "duplicate"), ("companies", "c2", "duplicate"),
                    ("companies", "c2", "invalid_value"), ("rigs", "r1", "missing_reference")]
+
+
+def test_accepted_rows_move_once(spark, capsys):
+    rows = table(spark, "notifications", [{"id": i, "title": "t"} for i in ("a", "a", "b", "c", None)])
+    held = spark.createDataFrame([("b",), (None,)], "row_key string")
+    good = quality.accepted_rows(rows, "id", held.hint("merge"))
+    assert sorted(r.id for r in good.collect()) == ["a", "c"]
+    capsys.readouterr()
+    good.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 2  # rows, and the held keys
