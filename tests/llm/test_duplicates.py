@@ -1,6 +1,7 @@
 """Exact copies, linked documents and repeated passages against brute force."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -53,6 +54,34 @@ def test_links_match_brute_force(make_documents, varied_texts):
     assert {tuple(r) for r in found} == {(n, len(s), root(n)) for n, s in enumerate(sets)}
 
 
+def test_few_texts_of_a_large_near_copy_group_are_compared(make_documents, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for n in range(400):  # made-up copies of one text, with three to five words changed in each
+        words = [f"w{at}" for at in range(160)]
+        for at in rng.sample(range(160), rng.randint(3, 5)):
+            words[at] = f"own{n}x{at}"
+        texts.append(" ".join(words))
+    sets = [set(similarity_join.shingles(t).tolist()) for t in texts]
+    links = [(a, b) for a in range(400) for b in range(a) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    part = list(range(400))
+    for _ in part:
+        for a, b in links:
+            part[a] = part[b] = min(part[a], part[b])
+    compared = []
+    compare = similarity_join.compare_sets
+
+    def counted(*tables):
+        found = compare(*tables)
+        compared.append(found.where("not linked").count())
+        return found
+
+    monkeypatch.setattr(similarity_join, "compare_sets", counted)
+    found = similarity_join.link_documents(make_documents(texts)).collect()
+    assert {tuple(r) for r in found} == {(n, len(s), part[n]) for n, s in enumerate(sets)}
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_different_texts_with_one_id_keep_their_own_links(spark):
     words = [f"w{n}" for n in range(60)]
     near, far = " ".join(words), " ".join(reversed(words))
