@@ -82,6 +82,28 @@ def test_few_texts_of_a_large_near_copy_group_are_compared(make_documents, monke
     assert sum(compared) < 4 * len(texts)
 
 
+def test_one_link_to_a_group_is_enough(make_documents, monkeypatch):
+    rng = random.Random(7)
+    texts = []
+    for n in range(300):  # made-up copies of one text; those with one changed word are linked with all others
+        words = [f"w{at}" for at in range(160)]
+        for at in rng.sample(range(160), 2 if n % 15 else 1):
+            words[at] = f"own{n}x{at}"
+        texts.append(" ".join(words))
+    compared = []
+    compare = similarity_join.compare_sets
+
+    def counted(*tables):
+        found = compare(*tables)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(similarity_join, "compare_sets", counted)
+    found = similarity_join.link_documents(make_documents(texts)).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(n, 0) for n in range(300)}
+    assert sum(compared) < 4 * len(texts), compared
+
+
 def test_different_texts_with_one_id_keep_their_own_links(spark):
     words = [f"w{n}" for n in range(60)]
     near, far = " ".join(words), " ".join(reversed(words))
